@@ -73,4 +73,4 @@ def is_finished(status_id: Column | str) -> Column:
 def valid_date(text: Column | str) -> Column:
     """The date of a yyyy-MM-dd text when it names a real calendar day, else NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
