@@ -9,7 +9,9 @@ from paddock.functions.columns import is_finished, lap_time_ms, valid_date
 from paddock.plans.curated import (clean_results, current_dimension, distinct_qualifying,
                                    results_in_current_races)
 
-KEYS_PRESENT = F.col("race_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull()
+def keys_present() -> F.Column:
+    """Race, driver and constructor ids all present."""
+    return F.col("race_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull()
 
 
 def race_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     number of teammate pairs the report lists, not all drivers of a race.
     """
     res = (results_in_current_races(spark, data_dir, ["driver_id", "constructor_id", "position_order"])
-           .where(KEYS_PRESENT)
+           .where(keys_present())
            .groupBy("year", "race_id", "constructor_id", "driver_id")
            .agg(F.min("position_order").alias("finish")))
     quali = (distinct_qualifying(spark, data_dir).groupBy("race_id", "driver_id")

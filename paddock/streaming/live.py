@@ -29,9 +29,12 @@ from paddock.operators.transforms import chain, null_markers, rename_columns
 from paddock.session import work_dir
 from paddock.sources.feeds import FEEDS
 
-LAP_SCHEMA = StructType.fromDDL(FEEDS["lap_times"].schema)
-PIT_SCHEMA = StructType.fromDDL(FEEDS["pit_stops"].schema)
-RESULT_SCHEMA = StructType.fromDDL(FEEDS["results"].schema)
+
+
+def feed_schema(name: str) -> StructType:
+    """Declared raw schema of a feed."""
+    return StructType.fromDDL(FEEDS[name].schema)
+
 
 STREAM_RESULT_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "grid", "position",
                          "position_text", "position_order", "points", "laps", "time", "milliseconds",
@@ -80,7 +83,7 @@ def _run_upsert_query(updates: DataFrame, table: str, checkpoint: str, output_mo
 
 
 def _lap_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    return read_stream(spark, data_dir, LAP_SCHEMA, "lap_times*.parquet", max_files_per_trigger)
+    return read_stream(spark, data_dir, feed_schema("lap_times"), "lap_times*.parquet", max_files_per_trigger)
 
 
 def live_positions(laps: DataFrame) -> DataFrame:
@@ -145,7 +148,7 @@ def pit_stops_per_window(stops: DataFrame, width: int = 10) -> DataFrame:
 def run_pit_stops_per_window(spark: SparkSession, data_dir: str, output: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     output, checkpoint = _locations(spark, "pit_stops_per_window", output, checkpoint)
-    stops = read_stream(spark, data_dir, PIT_SCHEMA, "pit_stops*.parquet", max_files_per_trigger)
+    stops = read_stream(spark, data_dir, feed_schema("pit_stops"), "pit_stops*.parquet", max_files_per_trigger)
     _run_upsert_query(pit_stops_per_window(stops), output, checkpoint)
     schema = StructType.fromDDL("race_id bigint, window_start bigint, stops bigint, drivers bigint, total_ms bigint")
     return read_upsert_log(spark, output, ["race_id", "window_start"], schema)
@@ -167,7 +170,7 @@ def run_lap_stream_dedup(spark: SparkSession, data_dir: str, output: str | None
              .trigger(availableNow=True)
              .start(output))
     query.awaitTermination()
-    return spark.read.schema(LAP_SCHEMA).parquet(output)
+    return spark.read.schema(feed_schema("lap_times")).parquet(output)
 
 
 def _latest_results(batch: DataFrame) -> DataFrame:
@@ -178,7 +181,7 @@ def _latest_results(batch: DataFrame) -> DataFrame:
 
 
 def _results_schema() -> StructType:
-    cols = {f.name: f.dataType for f in RESULT_SCHEMA.fields}
+    cols = {f.name: f.dataType for f in feed_schema("results").fields}
     names = {v: k for k, v in FEEDS["results"].renames.items()}
     return StructType([StructField(c, cols[names.get(c, c)]) for c in STREAM_RESULT_COLUMNS])
 
@@ -187,7 +190,7 @@ def run_results_upsert_stream(spark: SparkSession, data_dir: str, output: str |
                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert every results line into a results table by result id; the later line wins."""
     output, checkpoint = _locations(spark, "results_upsert_stream", output, checkpoint)
-    lines = read_stream(spark, data_dir, RESULT_SCHEMA, "results*.parquet", max_files_per_trigger)
+    lines = read_stream(spark, data_dir, feed_schema("results"), "results*.parquet", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(_latest_results(batch).drop("line_order"), output, batch_id)
@@ -210,7 +213,7 @@ def run_constructor_points_stream(spark: SparkSession, data_dir: str, output: st
     """
     output, checkpoint = _locations(spark, "constructor_points_stream", output, checkpoint)
     results_log, deltas_log = f"{output}/results", f"{output}/deltas"
-    lines = read_stream(spark, data_dir, RESULT_SCHEMA, "results*.parquet", max_files_per_trigger)
+    lines = read_stream(spark, data_dir, feed_schema("results"), "results*.parquet", max_files_per_trigger)
     schema = _results_schema()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
