@@ -138,10 +138,12 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool, **option
     """CSV with a declared schema, binding columns by position.
 
     With ``header`` the first line of every file is skipped. Short rows get
-    NULLs, extra fields are ignored. Files are split across tasks.
+    NULLs, extra fields are ignored. Quoting follows RFC 4180: a quote inside
+    a quoted field is doubled. Files are split across tasks.
     """
     return (spark.read.schema(schema)
             .option("header", str(header).lower())
+            .option("escape", options.pop("escape", '"'))
             .option("mode", options.pop("mode", "PERMISSIVE"))
             .options(**options)
             .csv(path))
