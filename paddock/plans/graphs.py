@@ -91,10 +91,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         scores = new
         if change < tol:
             break
-    # The virtual node's pending mass belongs to every node evenly.
-    pending = scores.where(is_virtual).agg(F.sum("score")).first()[0] or 0.0
-    return (scores.where(~is_virtual)
-            .select("driver_id", (F.col("score") + F.lit(pending / n)).alias("score")))
+    # At the fixed point the real nodes hold all the mass (the virtual node
+    # only carries the damped dangling share, already counted in their base).
+    return scores.where(~is_virtual).select("driver_id", "score")
 
 
 def driver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
