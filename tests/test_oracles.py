@@ -39,6 +39,7 @@ BATCH_JOBS = {
     "lap_count_check": quality.lap_count_check,
     "race_time_reconciliation": quality.race_time_reconciliation,
     "qualifying_gaps": seasons.qualifying_gaps,
+    "championship_progression": seasons.championship_progression,
 }
 
 STREAM_JOBS = {
