@@ -4,7 +4,7 @@ WITH entered AS (
   WHERE r.race_id IS NOT NULL AND r.driver_id IS NOT NULL AND r.constructor_id IS NOT NULL
   GROUP BY g.year, r.race_id, g.date, r.driver_id),
 numbered AS (
-  SELECT year, race_id, date, row_number() OVER (PARTITION BY year ORDER BY date, race_id) AS k
+  SELECT year, race_id, date, row_number() OVER (PARTITION BY year ORDER BY date NULLS FIRST, race_id) AS k
   FROM (SELECT DISTINCT year, race_id, date FROM entered) t),
 cum AS (
   SELECT e.year, e.driver_id, e.race_id, e.date, e.points, n.k,
