@@ -24,12 +24,26 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...
     tasks as possible; adaptive execution splits a key that holds too many
     rows over several tasks (and files) instead of sending it all to one.
     NULL keys form their own folder.
+
+    The cost of such a write is dominated by the number of files, not bytes,
+    so small shuffle partitions are not merged for it: the folders are
+    spread over all ``spark.sql.shuffle.partitions`` tasks.
     """
-    (df.hint("rebalance", *keys)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "static")
-       .partitionBy(*keys)
-       .parquet(path))
+    conf = df.sparkSession.conf
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = conf.get(key, None)
+    conf.set(key, "false")
+    try:
+        (df.hint("rebalance", *keys)
+           .write.mode("overwrite")
+           .option("partitionOverwriteMode", "static")
+           .partitionBy(*keys)
+           .parquet(path))
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
