@@ -96,20 +96,36 @@ def current_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_dimension(spark, data_dir, "races")
 
 
-def distinct_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lap rows: race_id, driver_id, lap, position, time, millisecond."""
-    laps = read_landing(spark, data_dir, "lap_times")
-    return (laps.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-                        "lap", "position", "time", "millisecond")
-            .distinct())
-
-
-def distinct_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct pit-stop rows: race_id, driver_id, stop, lap, duration, milliseconds, time."""
-    stops = read_landing(spark, data_dir, "pit_stops")
-    return (stops.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-                         "stop", "lap", "duration", "milliseconds", "time")
-            .distinct())
+def distinct_laps(spark: SparkSession, data_dir: str, by_driver: bool = False) -> DataFrame:
+    """Distinct lap rows: race_id, driver_id, lap, position, time, millisecond.
+
+    Rows equal in race, driver and lap are copies, so each distinct row is one
+    lap of one driver. With ``by_driver`` the rows are hash-partitioned by
+    (race_id, driver_id) before the duplicates are removed: the same shuffle
+    then serves every later aggregation or window over one driver's race,
+    which saves a second shuffle of all laps. A race holding many laps is
+    spread over its drivers.
+    """
+    laps = read_landing(spark, data_dir, "lap_times").select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+        "lap", "position", "time", "millisecond")
+    if by_driver:
+        laps = laps.repartition("race_id", "driver_id")
+    return laps.distinct()
+
+
+def distinct_pit_stops(spark: SparkSession, data_dir: str, by_driver: bool = False) -> DataFrame:
+    """Distinct pit-stop rows: race_id, driver_id, stop, lap, duration, milliseconds, time.
+
+    Rows equal in race, driver and stop are copies, so each distinct row is
+    one stop. ``by_driver`` partitions by (race_id, driver_id) first, as for laps.
+    """
+    stops = read_landing(spark, data_dir, "pit_stops").select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+        "stop", "lap", "duration", "milliseconds", "time")
+    if by_driver:
+        stops = stops.repartition("race_id", "driver_id")
+    return stops.distinct()
 
 
 def distinct_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,13 @@ def driver_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A clean lap has a time, is not lap 1 and is neither a pit lap nor the lap after one.
     """
-    laps = distinct_laps(spark, data_dir).select("race_id", "driver_id", "lap", "millisecond")
+    laps = distinct_laps(spark, data_dir, by_driver=True).select("race_id", "driver_id", "lap", "millisecond")
     pits = pit_laps(spark, data_dir).withColumn("pit", F.lit(True))
     marked = laps.join(pits, ["race_id", "driver_id", "lap"], "left")
     clean = F.col("millisecond").isNotNull() & (F.col("lap") > 1) & F.col("pit").isNull()
     clean_ms = F.when(clean, F.col("millisecond"))
     return marked.groupBy("race_id", "driver_id").agg(
-        F.count_distinct("lap").alias("laps"),
+        F.count("lap").alias("laps"),
         F.min("millisecond").alias("best_ms"),
         F.count(clean_ms).alias("clean_laps"),
         F.avg(clean_ms).alias("mean_ms"),
@@ -81,7 +81,7 @@ def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Elapsed time is NULL unless every lap from 1 up to this one is recorded with a time.
     """
-    laps = distinct_laps(spark, data_dir).select("race_id", "driver_id", "lap", "millisecond")
+    laps = distinct_laps(spark, data_dir, by_driver=True).select("race_id", "driver_id", "lap", "millisecond")
     so_far = (Window.partitionBy("race_id", "driver_id").orderBy("lap")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     timed = F.when(F.col("millisecond").isNotNull() & (F.col("lap") >= 1), 1).otherwise(0)
@@ -107,7 +107,7 @@ def lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_outliers(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
     """Laps slower than ``factor`` times the driver's median lap in that race."""
-    laps = (distinct_laps(spark, data_dir).where(F.col("millisecond").isNotNull())
+    laps = (distinct_laps(spark, data_dir, by_driver=True).where(F.col("millisecond").isNotNull())
             .select("race_id", "driver_id", "lap", "millisecond"))
     typical = laps.groupBy("race_id", "driver_id").agg(F.median("millisecond").alias("driver_median_ms"))
     return (laps.join(typical, ["race_id", "driver_id"])

@@ -10,9 +10,9 @@ from paddock.plans.curated import clean_results, current_dimension, distinct_lap
 
 def pit_stop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per driver and race: stops, total, fastest and slowest stop time, first and last stop lap."""
-    stops = distinct_pit_stops(spark, data_dir)
+    stops = distinct_pit_stops(spark, data_dir, by_driver=True)
     return stops.groupBy("race_id", "driver_id").agg(
-        F.count_distinct("stop").alias("stops"),
+        F.count("stop").alias("stops"),
         F.sum("milliseconds").alias("total_ms"),
         F.min("milliseconds").alias("fastest_ms"),
         F.max("milliseconds").alias("slowest_ms"),
@@ -27,7 +27,7 @@ def stint_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     Stint 1 starts at lap 1; a stop on lap L before the last recorded lap
     starts a stint at L + 1.
     """
-    last = (distinct_laps(spark, data_dir).groupBy("race_id", "driver_id")
+    last = (distinct_laps(spark, data_dir, by_driver=True).groupBy("race_id", "driver_id")
             .agg(F.max("lap").alias("max_lap")))
     stop_laps = distinct_pit_stops(spark, data_dir).select("race_id", "driver_id", "lap").distinct()
     later = (stop_laps.join(last, ["race_id", "driver_id"])

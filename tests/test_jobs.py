@@ -190,3 +190,16 @@ def test_validate_results_clean_rows_are_last_lines(spark, odd):
         F.sum("lines").alias("lines")).toPandas().set_index("result_id")["lines"].to_dict()
     for row in lines.itertuples():
         assert earlier.get(row.resultId, 0) == row.n - 1
+
+
+def test_quarantine_splits_results_and_races(spark, odd, scratch):
+    reasons = quality.quarantine_results(spark, odd, os.path.join(scratch, "clean"), os.path.join(scratch, "q"))
+    clean = spark.read.parquet(os.path.join(scratch, "clean"))
+    failing = {r.result_id for r in reasons.where(~F.col("reason").isin("repeated_line", "superseded")).collect()}
+    kept = {r.result_id for r in clean.select("result_id").collect()}
+    assert kept.isdisjoint(failing)
+    assert kept | failing == {r.result_id for r in quality.results_upsert(spark, odd).collect()}
+    issues = quality.quarantine_races(spark, odd, os.path.join(scratch, "races"), os.path.join(scratch, "rq"))
+    current = spark.read.parquet(os.path.join(scratch, "races"))
+    bad = {r.race_id for r in issues.collect()}
+    assert bad and bad.isdisjoint({r.race_id for r in current.collect()})
