@@ -5,7 +5,8 @@ Per-race extremes are computed as aggregations joined back to the laps, not
 as windows over a whole race: one mass-entry race may hold a large share of
 all laps, and an aggregate reduces it on the map side, while a window would
 sort all of its laps in a single task. Windows are used only over one
-driver's laps in one race.
+driver's laps in one race (on the partitioning the de-duplication made, so
+no further shuffle) or over the cars on one lap.
 """
 
 from __future__ import annotations
@@ -52,13 +53,14 @@ def fastest_lap_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
 def lap_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lap with the driver's position on the previous lap and places gained.
 
-    An equi-join on lap - 1 (not a window lag), so a missing previous lap
-    gives NULL instead of an older lap.
+    The previous recorded lap of the driver counts only when it is lap - 1,
+    so a missing previous lap gives NULL instead of an older lap. The window
+    runs on the partitioning the de-duplication already made.
     """
-    laps = distinct_laps(spark, data_dir).select("race_id", "driver_id", "lap", "position")
-    prev = laps.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"),
-                       F.col("position").alias("prev_position"))
-    return (laps.join(prev, ["race_id", "driver_id", "lap"], "left")
+    laps = distinct_laps(spark, data_dir, by_driver=True).select("race_id", "driver_id", "lap", "position")
+    order = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    prev = F.when(F.lag("lap").over(order) == F.col("lap") - 1, F.lag("position").over(order))
+    return (laps.withColumn("prev_position", prev)
             .withColumn("gained", F.col("prev_position") - F.col("position"))
             .select("race_id", "driver_id", "lap", "position", "prev_position", "gained"))
 
@@ -89,8 +91,10 @@ def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
                .withColumn("_timed", F.sum(timed).over(so_far))
                .withColumn("elapsed_ms", F.when(F.col("_timed") == F.col("lap"), F.col("_sum")))
                .select("race_id", "driver_id", "lap", "elapsed_ms"))
-    leader = elapsed.groupBy("race_id", "lap").agg(F.min("elapsed_ms").alias("leader_ms"))
-    return (elapsed.join(leader, ["race_id", "lap"], "left")
+    # The leader time of a lap is a window over the cars on that lap (bounded
+    # by the entry list), so the laps are read and shuffled once more at most.
+    leader = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
+    return (elapsed.withColumn("leader_ms", leader)
             .withColumn("gap_ms", F.col("elapsed_ms") - F.col("leader_ms"))
             .select("race_id", "driver_id", "lap", "elapsed_ms", "leader_ms", "gap_ms"))
 
@@ -109,8 +113,8 @@ def lap_outliers(spark: SparkSession, data_dir: str, factor: float = 1.5) -> Dat
     """Laps slower than ``factor`` times the driver's median lap in that race."""
     laps = (distinct_laps(spark, data_dir, by_driver=True).where(F.col("millisecond").isNotNull())
             .select("race_id", "driver_id", "lap", "millisecond"))
-    typical = laps.groupBy("race_id", "driver_id").agg(F.median("millisecond").alias("driver_median_ms"))
-    return (laps.join(typical, ["race_id", "driver_id"])
+    typical = F.median("millisecond").over(Window.partitionBy("race_id", "driver_id"))
+    return (laps.withColumn("driver_median_ms", typical)
             .where(F.col("millisecond") > F.lit(factor) * F.col("driver_median_ms"))
             .withColumn("ratio", F.col("millisecond") / F.col("driver_median_ms"))
             .select("race_id", "driver_id", "lap", "millisecond", "driver_median_ms", "ratio"))
