@@ -45,9 +45,10 @@ def qualifying_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's best qualifying time in a race and its gap to pole."""
     quali = distinct_qualifying(spark, data_dir)
     best = quali.withColumn("best_ms", F.least(lap_time_ms("q1"), lap_time_ms("q2"), lap_time_ms("q3")))
-    pole = best.groupBy("race_id").agg(F.min("best_ms").alias("pole_ms"))
+    # Pole is a window over one race's qualifying rows (bounded by its entry list).
+    pole = F.min("best_ms").over(Window.partitionBy("race_id"))
     gap = F.col("best_ms") - F.col("pole_ms")
-    return (best.join(pole, "race_id", "left")
+    return (best.withColumn("pole_ms", pole)
             .select("qualify_id", "race_id", "driver_id", "position", "best_ms", "pole_ms",
                     gap.alias("gap_ms"), (F.lit(100.0) * gap / F.col("pole_ms")).alias("gap_pct")))
 
@@ -259,11 +260,11 @@ def championship_progression(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("next_k", F.lead("k").over(career))
               .join(last_k, "year"))
     span_end = F.coalesce(F.col("next_k") - 1, F.col("last_k"))
-    snapshot = totals.select("year", "driver_id", "cumulative_points",
+    snapshot = totals.select("year", "driver_id", "race_id", "date", "points", "k", "cumulative_points",
                              F.explode(F.sequence(F.col("k"), span_end)).alias("at_k"))
     ranked = snapshot.withColumn("rank_after", F.rank().over(
         Window.partitionBy("year", "at_k").orderBy(F.desc_nulls_last("cumulative_points"))).cast("int"))
-    return (totals.join(ranked.select("year", "driver_id", F.col("at_k").alias("k"), "rank_after"),
-                        ["year", "driver_id", "k"])
+    # The row of a driver's own race carries its standing right after it.
+    return (ranked.where(F.col("at_k") == F.col("k"))
             .select("year", "driver_id", "race_id", F.col("date").alias("race_date"), "points",
                     "cumulative_points", "rank_after"))
