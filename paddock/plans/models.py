@@ -31,7 +31,7 @@ def split_of(race_id: Column | str) -> Column:
     return F.when(F.pmod(F.xxhash64(race), F.lit(HOLDOUT_BUCKETS)) == 0, "test").otherwise("train")
 
 
-def _fit_and_score(rows: DataFrame, features: list[str], label: str, estimator) -> DataFrame:
+def _fit_and_score(rows: DataFrame, features: list[str], estimator) -> DataFrame:
     """Train on the training split and add a ``prediction`` for every row."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     model = Pipeline(stages=[assembler, estimator]).fit(rows.where(F.col("split") == "train"))
@@ -78,7 +78,7 @@ def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
                     split_of("race_id").alias("split")))
     gbt = GBTRegressor(featuresCol="features", labelCol="finish_share", maxIter=30, maxDepth=4, seed=SEED)
     scored = _fit_and_score(rows, ["grid_share", "quali_gap", "has_quali", "team_form", "driver_form", "field"],
-                            "finish_share", gbt)
+                            gbt)
     order = Window.partitionBy("race_id").orderBy("prediction", "grid", "result_id")
     return scored.select("result_id", "race_id", "driver_id", "constructor_id", "year", "grid",
                          F.row_number().over(order).alias("predicted_position"),
@@ -109,7 +109,7 @@ def dnf_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features.append("season")
     logit = LogisticRegression(featuresCol="features", labelCol="dnf", maxIter=100, regParam=0.01,
                                standardization=True)
-    scored = _fit_and_score(rows, features, "dnf", logit)
+    scored = _fit_and_score(rows, features, logit)
     return scored.select("result_id", "race_id", "driver_id", "constructor_id", "year",
                          vector_to_array("probability")[1].alias("dnf_probability"),
                          F.col("dnf").cast("boolean").alias("did_not_finish"), "split")
@@ -122,7 +122,7 @@ def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     and position, the mean of the three laps before, laps since the last
     stop, and whether this lap or the previous one had a stop.
     """
-    laps = (distinct_laps(spark, data_dir).where(F.col("millisecond").isNotNull())
+    laps = (distinct_laps(spark, data_dir, by_driver=True).where(F.col("millisecond").isNotNull())
             .select("race_id", "driver_id", "lap", "position", "millisecond"))
     # Laps with a stop, and laps with a stop or right after one.
     stopped = (distinct_pit_stops(spark, data_dir).select("race_id", "driver_id", "lap").distinct()
@@ -149,6 +149,6 @@ def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                     split_of("race_id").alias("split")))
     gbt = GBTRegressor(featuresCol="features", labelCol="target_ms", maxIter=30, maxDepth=5, seed=SEED)
     scored = _fit_and_score(rows, ["prev_ms", "recent_ms", "prev_position", "stint_age", "pit_lap", "pit_window"],
-                            "target_ms", gbt)
+                            gbt)
     return scored.select("race_id", "driver_id", "lap", "millisecond",
                          F.col("prediction").alias("predicted_ms"), "split")
