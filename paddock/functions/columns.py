@@ -55,13 +55,16 @@ def is_lap_time(text: Column | str) -> Column:
 
 
 def lap_time_ms(text: Column | str) -> Column:
-    """Milliseconds of an m:ss.SSS time; NULL unless well-formed."""
+    """Milliseconds of an m:ss.SSS time; NULL unless well-formed.
+
+    One pattern match checks the form; the parts are then cut by position
+    (minutes before the colon, seconds after it, the last three digits).
+    """
     text = F.col(text) if isinstance(text, str) else text
-    minutes = F.regexp_extract(text, LAP_TIME_PATTERN, 1)
-    seconds = F.regexp_extract(text, LAP_TIME_PATTERN, 2)
-    millis = F.regexp_extract(text, LAP_TIME_PATTERN, 3)
-    value = (minutes.cast("bigint") * 60000 + seconds.cast("bigint") * 1000 + millis.cast("bigint"))
-    return F.when(is_lap_time(text), value)
+    minutes = F.substring_index(text, ":", 1).cast("bigint")
+    seconds = F.substring(F.substring_index(text, ":", -1), 1, 2).cast("bigint")
+    millis = F.substring(text, -3, 3).cast("bigint")
+    return F.when(is_lap_time(text), minutes * 60000 + seconds * 1000 + millis)
 
 
 def is_finished(status_id: Column | str) -> Column:
