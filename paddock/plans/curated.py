@@ -100,32 +100,29 @@ def distinct_laps(spark: SparkSession, data_dir: str, by_driver: bool = False) -
     """Distinct lap rows: race_id, driver_id, lap, position, time, millisecond.
 
     Rows equal in race, driver and lap are copies, so each distinct row is one
-    lap of one driver. With ``by_driver`` the rows are hash-partitioned by
-    (race_id, driver_id) before the duplicates are removed: the same shuffle
-    then serves every later aggregation or window over one driver's race,
-    which saves a second shuffle of all laps. A race holding many laps is
-    spread over its drivers.
+    lap of one driver. Copies are removed first, partly on the map side, so
+    even a group of copies holding a large share of the feed is reduced
+    before it is shuffled. With ``by_driver`` the distinct rows are then
+    hash-partitioned once by (race_id, driver_id), and that partitioning
+    serves every later window or aggregation over one driver's race; a race
+    holding many laps is spread over its drivers.
     """
     laps = read_landing(spark, data_dir, "lap_times").select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-        "lap", "position", "time", "millisecond")
-    if by_driver:
-        laps = laps.repartition("race_id", "driver_id")
-    return laps.distinct()
+        "lap", "position", "time", "millisecond").distinct()
+    return laps.repartition("race_id", "driver_id") if by_driver else laps
 
 
 def distinct_pit_stops(spark: SparkSession, data_dir: str, by_driver: bool = False) -> DataFrame:
     """Distinct pit-stop rows: race_id, driver_id, stop, lap, duration, milliseconds, time.
 
     Rows equal in race, driver and stop are copies, so each distinct row is
-    one stop. ``by_driver`` partitions by (race_id, driver_id) first, as for laps.
+    one stop. ``by_driver`` then partitions by (race_id, driver_id), as for laps.
     """
     stops = read_landing(spark, data_dir, "pit_stops").select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-        "stop", "lap", "duration", "milliseconds", "time")
-    if by_driver:
-        stops = stops.repartition("race_id", "driver_id")
-    return stops.distinct()
+        "stop", "lap", "duration", "milliseconds", "time").distinct()
+    return stops.repartition("race_id", "driver_id") if by_driver else stops
 
 
 def distinct_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,13 +61,17 @@ def test_scans_read_only_used_columns(spark, sf001):
             assert unused not in line
 
 
-@pytest.mark.parametrize("job, exchanges", [(laps.lap_position_changes, 1), (laps.lap_outliers, 1),
-                                             (laps.gap_to_leader, 2), (quality.race_time_reconciliation, None)],
+@pytest.mark.parametrize("job, exchanges", [(laps.lap_position_changes, 2), (laps.lap_outliers, 2),
+                                             (laps.gap_to_leader, 3), (quality.race_time_reconciliation, None)],
                          ids=lambda v: getattr(v, "__name__", str(v)))
-def test_per_driver_lap_jobs_scan_and_shuffle_laps_once(spark, sf001, job, exchanges):
+def test_per_driver_lap_jobs_read_laps_once_and_dedup_before_shuffle(spark, sf001, job, exchanges):
     plan = plan_text(job(spark, sf001), "simple")
     assert plan.count("FileScan parquet [raceId") == 1 or job is quality.race_time_reconciliation, plan
     assert plan.count("REPARTITION_BY_COL") == 1, plan
+    lines = plan.splitlines()
+    # The first shuffle of the laps comes after a map-side (partial) de-duplication.
+    first = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(millisecond" in line)
+    assert "HashAggregate" in lines[first + 1], plan
     if exchanges is not None:
         assert plan.count("Exchange hashpartitioning") == exchanges, plan
 
