@@ -98,7 +98,8 @@ def incremental_dimension_load(spark: SparkSession, data_dir: str, state_root: s
     under the shared working folder is used.
 
     The loop runs on the driver over delivery dates only; every step within
-    a date is a distributed job.
+    a date is a distributed job, and the marker is written after all four
+    feeds of the date.
     """
     root = (state_root or work_dir(spark, "incremental_dimension_load")).rstrip("/")
     rows = {feed: dimension_rows(spark, data_dir, feed) for feed in DIMENSION_FEEDS}
@@ -115,35 +116,40 @@ def incremental_dimension_load(spark: SparkSession, data_dir: str, state_root: s
         if stop_after is not None and applied >= stop_after:
             break
         for feed in DIMENSION_FEEDS:
-            key = DIMENSION_KEYS[feed]
-            payload = [c for c in DIMENSION_COLUMNS[feed] if c != key]
-            delivery = (rows[feed].where(F.col("file_date") == F.lit(tag).cast("date"))
-                        .where(F.col(key).isNotNull()).distinct())
-            current = (spark.read.parquet(f"{root}/current/{feed}/{previous}")
-                       if previous else None)
-            if current is not None:
-                old = current.select(key, F.struct(*payload).alias("_old"))
-                status = (delivery.select(key, F.struct(*payload).alias("_new")).join(old, key, "left")
-                          .groupBy(key).agg(F.max(F.when(F.col("_old").isNull(), "inserted")
-                                                  .when(F.col("_new").eqNullSafe(F.col("_old")), "unchanged")
-                                                  .otherwise("updated")).alias("status")))
-            else:
-                status = delivery.select(key).distinct().withColumn("status", F.lit("inserted"))
-            counts = status.agg(
-                F.count(F.when(F.col("status") == "inserted", 1)).alias("inserted"),
-                F.count(F.when(F.col("status") == "updated", 1)).alias("updated"),
-                F.count(F.when(F.col("status") == "unchanged", 1)).alias("unchanged"),
-            ).where("inserted + updated + unchanged > 0").select(
-                F.lit(tag).cast("date").alias("file_date"), F.lit(feed).alias("table_name"),
-                "inserted", "updated", "unchanged")
-            write_table(counts, f"{root}/report/{tag}/{feed}")
-            write_table(merge_deliveries(current, delivery, feed), f"{root}/current/{feed}/{tag}")
+            _apply_delivery(spark, rows[feed], feed, tag, previous, root)
         write_table(spark.createDataFrame([(tag,)], "file_date string"), done)
         previous = tag
         applied += 1
     return read_report(spark, root)
 
 
+def _apply_delivery(spark: SparkSession, rows: DataFrame, feed: str, tag: str, previous: str | None,
+                    root: str) -> None:
+    """Count and merge one feed's delivery of date ``tag`` into its current table."""
+    key = DIMENSION_KEYS[feed]
+    payload = [c for c in DIMENSION_COLUMNS[feed] if c != key]
+    delivery = (rows.where(F.col("file_date") == F.lit(tag).cast("date"))
+                .where(F.col(key).isNotNull()).distinct())
+    current = spark.read.parquet(f"{root}/current/{feed}/{previous}") if previous else None
+    if current is not None:
+        old = current.select(key, F.struct(*payload).alias("_old"))
+        status = (delivery.select(key, F.struct(*payload).alias("_new")).join(old, key, "left")
+                  .groupBy(key).agg(F.max(F.when(F.col("_old").isNull(), "inserted")
+                                          .when(F.col("_new").eqNullSafe(F.col("_old")), "unchanged")
+                                          .otherwise("updated")).alias("status")))
+    else:
+        status = delivery.select(key).distinct().withColumn("status", F.lit("inserted"))
+    counts = status.agg(
+        F.count(F.when(F.col("status") == "inserted", 1)).alias("inserted"),
+        F.count(F.when(F.col("status") == "updated", 1)).alias("updated"),
+        F.count(F.when(F.col("status") == "unchanged", 1)).alias("unchanged"),
+    ).where("inserted + updated + unchanged > 0").select(
+        F.lit(tag).cast("date").alias("file_date"), F.lit(feed).alias("table_name"),
+        "inserted", "updated", "unchanged")
+    write_table(counts, f"{root}/report/{tag}/{feed}")
+    write_table(merge_deliveries(current, delivery, feed), f"{root}/current/{feed}/{tag}")
+
+
 def read_report(spark: SparkSession, state_root: str) -> DataFrame:
     """The per-delivery report of an incremental load so far."""
     report = spark.read.parquet(f"{state_root.rstrip('/')}/report/*/*")

@@ -12,7 +12,6 @@ One load time is stamped on the whole run.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,19 +33,12 @@ def full_refresh(spark: SparkSession, raw_root: str, lake_root: str, *,
     """Run the whole pipeline and report the rows each written table holds."""
     processed, presentation = lake_zones(lake_root)
     stamp = load_time or dt.datetime.now(dt.timezone.utc)
-    # Jobs with no dependency between them are submitted together from driver
-    # threads, so a long job (the partitioned results write) overlaps the rest
-    # and the cluster is not idle while one job waits on its last tasks.
-    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
-        futures = {FEEDS[name].processed: pool.submit(
-            ingest, spark, name, raw_root, processed, file_date=file_date, author=author,
-            source=source, load_time=stamp) for name in FEEDS}
-        tables = {name: f.result() for name, f in futures.items()}
-        tables["race_results"] = race_results(spark, processed, presentation, file_date=file_date,
-                                              created=stamp)
-        standings = {"constructor_standings": pool.submit(constructor_standings, spark, presentation),
-                     "driver_standings": pool.submit(driver_standings, spark, presentation)}
-        tables.update({name: f.result() for name, f in standings.items()})
-        counts = {name: pool.submit(df.count) for name, df in tables.items()}
-        report = [(name, f.result()) for name, f in counts.items()]
+    tables = {FEEDS[name].processed: ingest(spark, name, raw_root, processed, file_date=file_date,
+                                           author=author, source=source, load_time=stamp)
+              for name in FEEDS}
+    tables["race_results"] = race_results(spark, processed, presentation, file_date=file_date, created=stamp)
+    tables["constructor_standings"] = constructor_standings(spark, presentation)
+    tables["driver_standings"] = driver_standings(spark, presentation)
+    # Eleven scalar counts, answered from the written Parquet tables.
+    report = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(report, "table_name string, rows bigint")
