@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StructField, StructType
 
 from paddock.operators.dedup import latest_per_key
@@ -206,44 +205,13 @@ def run_constructor_points_stream(spark: SparkSession, data_dir: str, output: st
     """Running points, results and wins per team, where a corrected line
     replaces its result's earlier contribution.
 
-    Each batch upserts its results into a results log and appends, per team,
-    the change it causes: the new line's contribution minus the replaced
-    line's (read from earlier batches only, so a replayed batch computes the
-    same change). Team totals are the sums of all changes.
+    The stream keeps the results upsert log (each micro-batch writes only its
+    own latest line per result id); the team totals are an aggregation over
+    the latest line per result id in the log, so a correction replaces the
+    earlier line by construction and no earlier contribution has to be
+    looked up while the stream runs.
     """
-    output, checkpoint = _locations(spark, "constructor_points_stream", output, checkpoint)
-    results_log, deltas_log = f"{output}/results", f"{output}/deltas"
-    lines = read_stream(spark, data_dir, feed_schema("results"), "results*.parquet", max_files_per_trigger)
-    schema = _results_schema()
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        new = _latest_results(batch).select("result_id", "constructor_id", "points", "position").persist()
-        try:
-            previous = spark.read.schema(_with_batch(schema)).parquet(results_log)
-            previous = previous.where(F.col("batch") < batch_id)
-        except AnalysisException:
-            previous = None
-        if previous is not None:
-            old = (latest_per_key(previous.select("result_id", "constructor_id", "points", "position", "batch")
-                                  .join(new.select("result_id"), "result_id", "left_semi"),
-                                  ["result_id"], ["batch"]).drop("batch"))
-        else:
-            old = new.limit(0)
-        gain = new.select("constructor_id", F.col("points"), F.lit(1).alias("n"),
-                          F.when(F.col("position") == 1, 1).otherwise(0).alias("w"))
-        loss = old.select("constructor_id", (-F.col("points")).alias("points"), F.lit(-1).alias("n"),
-                          F.when(F.col("position") == 1, -1).otherwise(0).alias("w"))
-        delta = (gain.unionAll(loss).groupBy("constructor_id")
-                 .agg(F.sum("points").alias("points"), F.sum("n").cast("bigint").alias("results"),
-                      F.sum("w").cast("bigint").alias("wins")))
-        write_batch(delta, deltas_log, batch_id)
-        write_batch(new, results_log, batch_id)
-        new.unpersist()
-
-    (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-     .trigger(availableNow=True).start().awaitTermination())
-    deltas = spark.read.schema("constructor_id bigint, points double, results bigint, wins bigint").parquet(deltas_log)
-    totals = deltas.groupBy("constructor_id").agg(F.sum("points").alias("points"),
-                                                  F.sum("results").cast("bigint").alias("results"),
-                                                  F.sum("wins").cast("bigint").alias("wins"))
-    return totals.where(F.col("constructor_id").isNotNull() & (F.col("results") > 0))
+    results = run_results_upsert_stream(spark, data_dir, output, checkpoint, max_files_per_trigger)
+    teams = results.where(F.col("constructor_id").isNotNull()).groupBy("constructor_id")
+    return teams.agg(F.sum("points").alias("points"), F.count("*").alias("results"),
+                     F.count(F.when(F.col("position") == 1, 1)).alias("wins"))
