@@ -5,8 +5,8 @@ Per-race extremes are computed as aggregations joined back to the laps, not
 as windows over a whole race: one mass-entry race may hold a large share of
 all laps, and an aggregate reduces it on the map side, while a window would
 sort all of its laps in a single task. Windows are used only over one
-driver's laps in one race (on the partitioning the de-duplication made, so
-no further shuffle) or over the cars on one lap.
+driver's laps in one race (on a single partitioning by race and driver made
+right after the de-duplication) or over the cars on one lap.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def lap_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The previous recorded lap of the driver counts only when it is lap - 1,
     so a missing previous lap gives NULL instead of an older lap. The window
-    runs on the partitioning the de-duplication already made.
+    runs on the per-driver partitioning of the distinct laps.
     """
     laps = distinct_laps(spark, data_dir, by_driver=True).select("race_id", "driver_id", "lap", "position")
     order = Window.partitionBy("race_id", "driver_id").orderBy("lap")
