@@ -7,6 +7,7 @@ import os
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
@@ -203,3 +204,16 @@ def test_quarantine_splits_results_and_races(spark, odd, scratch):
     current = spark.read.parquet(os.path.join(scratch, "races"))
     bad = {r.race_id for r in issues.collect()}
     assert bad and bad.isdisjoint({r.race_id for r in current.collect()})
+
+
+@pytest.mark.parametrize("feed", ["circuits", "races", "constructors", "drivers"])
+def test_merging_deliveries_one_by_one_with_a_replay_equals_all_at_once(spark, odd, feed):
+    from paddock.plans.curated import current_dimension, dimension_rows
+    rows = dimension_rows(spark, odd, feed)
+    dates = sorted(r[0] for r in rows.select("file_date").distinct().collect())
+    current = None
+    for day in dates + dates[-1:]:
+        delivery = rows.where(F.col("file_date") == F.lit(day))
+        current = deliveries.merge_deliveries(current, delivery, feed)
+    expected = current_dimension(spark, odd, feed)
+    assert_same(current, expected.select(*current.columns).toPandas())
