@@ -180,6 +180,14 @@ def test_scd2_current_rows_equal_merge(spark, odd):
     assert sorted(current.collect()) == sorted(merged.collect())
     per_driver = hist.groupBy("driver_id").agg(F.sum(F.col("is_current").cast("int")).alias("n"))
     assert per_driver.where("n <> 1").count() == 0
+    versions = {}
+    for r in hist.select("driver_id", "valid_from", "valid_to").collect():
+        versions.setdefault(r.driver_id, []).append((r.valid_from, r.valid_to))
+    for spans in versions.values():
+        spans.sort()
+        for (start, end), (next_start, _) in zip(spans, spans[1:]):
+            assert start < end == next_start
+        assert spans[-1][1] is None
 
 
 def test_validate_results_clean_rows_are_last_lines(spark, odd):
