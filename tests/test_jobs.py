@@ -225,3 +225,17 @@ def test_merging_deliveries_one_by_one_with_a_replay_equals_all_at_once(spark, o
         current = deliveries.merge_deliveries(current, delivery, feed)
     expected = current_dimension(spark, odd, feed)
     assert_same(current, expected.select(*current.columns).toPandas())
+
+
+def test_lap_dedup_stream_restart_passes_each_lap_once(spark, odd, scratch):
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    os.makedirs(src)
+    laps = pq.read_table(os.path.join(odd, "lap_times.parquet"))
+    half = laps.num_rows // 2
+    pq.write_table(laps.slice(0, half), os.path.join(src, "lap_times-000.parquet"))
+    first = live.run_lap_stream_dedup(spark, src, out, ck).count()
+    # A later file repeating part of the first one and adding the rest.
+    pq.write_table(laps.slice(half // 2, laps.num_rows - half // 2), os.path.join(src, "lap_times-001.parquet"))
+    both = live.run_lap_stream_dedup(spark, src, out, ck)
+    distinct = duckdb.sql(f"SELECT count(*) FROM (SELECT DISTINCT * FROM '{odd}/lap_times.parquet')").fetchall()[0][0]
+    assert first < both.count() == both.distinct().count() == distinct
