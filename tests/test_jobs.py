@@ -239,3 +239,15 @@ def test_lap_dedup_stream_restart_passes_each_lap_once(spark, odd, scratch):
     both = live.run_lap_stream_dedup(spark, src, out, ck)
     distinct = duckdb.sql(f"SELECT count(*) FROM (SELECT DISTINCT * FROM '{odd}/lap_times.parquet')").fetchall()[0][0]
     assert first < both.count() == both.distinct().count() == distinct
+
+
+@pytest.mark.parametrize("job, table", [(live.run_live_race_leader, "lap_times"),
+                                        (live.run_live_fastest_lap, "lap_times"),
+                                        (live.run_pit_stops_per_window, "pit_stops")],
+                         ids=lambda v: getattr(v, "__name__", str(v)))
+def test_streams_give_the_same_state_in_micro_batches(spark, odd, scratch, job, table):
+    src = os.path.join(scratch, "src")
+    _stage_stream(src, os.path.join(odd, f"{table}.parquet"), 3)
+    split = job(spark, src, os.path.join(scratch, "o"), os.path.join(scratch, "c"), 1)
+    whole = job(spark, odd)
+    assert_same(split, whole.toPandas())
