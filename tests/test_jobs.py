@@ -251,3 +251,15 @@ def test_streams_give_the_same_state_in_micro_batches(spark, odd, scratch, job,
     split = job(spark, src, os.path.join(scratch, "o"), os.path.join(scratch, "c"), 1)
     whole = job(spark, odd)
     assert_same(split, whole.toPandas())
+
+
+def test_circuit_nearest_on_tables_brute_force(spark, sf001):
+    from paddock.plans.curated import current_dimension
+    pts = [(r.circuit_id, r.latitude, r.longitude) for r in
+           current_dimension(spark, sf001, "circuits", ["circuit_id", "latitude", "longitude"]).collect()
+           if r.latitude is not None and r.longitude is not None]
+    got = {r.circuit_id: (r.nearest_id, r.distance_km) for r in geo.circuit_nearest(spark, sf001).collect()}
+    assert set(got) == {i for i, _, _ in pts}
+    for i, lat, lng in pts:
+        best = min((_haversine((lat, lng), (b, c)), j) for j, b, c in pts if j != i)
+        assert got[i][0] == best[1] and math.isclose(got[i][1], best[0], abs_tol=1e-6)
