@@ -263,3 +263,37 @@ def test_circuit_nearest_on_tables_brute_force(spark, sf001):
     for i, lat, lng in pts:
         best = min((_haversine((lat, lng), (b, c)), j) for j, b, c in pts if j != i)
         assert got[i][0] == best[1] and math.isclose(got[i][1], best[0], abs_tol=1e-6)
+
+
+def test_driver_pagerank_on_tables_matches_numpy(spark, sf001):
+    from paddock.plans.sql import statement
+    con = duck(sf001)
+    rows = con.execute(statement("results_upsert").replace(
+        "SELECT * FROM clean_results",
+        "SELECT r.race_id, r.driver_id, r.position_order FROM clean_results r "
+        "JOIN current_races g ON r.race_id = g.race_id WHERE r.driver_id IS NOT NULL")).fetchall()
+    nodes = sorted({d for _, d, _ in rows})
+    idx = {d: i for i, d in enumerate(nodes)}
+    at = {}
+    for race, d, p in rows:
+        at.setdefault((race, p), []).append(d)
+    weight = {}
+    for race, d, p in rows:
+        if p is not None and p > 1:
+            for ahead in at.get((race, p - 1), []):
+                weight[(d, ahead)] = weight.get((d, ahead), 0) + 1
+    n = len(nodes)
+    out = np.zeros(n)
+    m = np.zeros((n, n))
+    for (s, d), w in weight.items():
+        out[idx[s]] += w
+    for (s, d), w in weight.items():
+        m[idx[d], idx[s]] += w / out[idx[s]]
+    r = np.full(n, 1 / n)
+    for _ in range(3000):
+        r = 0.15 / n + 0.85 * (m @ r) + 0.85 * r[out == 0].sum() / n
+    got = {x.driver_id: x for x in graphs.driver_pagerank(spark, sf001).collect()}
+    assert set(got) == set(nodes)
+    for d in nodes:
+        assert math.isclose(got[d].score, r[idx[d]], abs_tol=1e-8)
+        assert got[d].out_weight == out[idx[d]]
