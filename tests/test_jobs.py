@@ -166,6 +166,8 @@ def test_incremental_load_resumes_and_matches_merge(spark, odd, scratch):
     full = deliveries.incremental_dimension_load(spark, odd, state)
     fresh = deliveries.incremental_dimension_load(spark, odd, os.path.join(scratch, "fresh"))
     assert sorted(full.collect()) == sorted(fresh.collect())
+    again = deliveries.incremental_dimension_load(spark, odd, state)
+    assert sorted(again.collect()) == sorted(full.collect())
     last = max(r.file_date for r in full.collect()).isoformat()
     for feed, job in (("drivers", deliveries.merge_driver_deliveries), ("races", deliveries.merge_race_deliveries)):
         current = deliveries.current_table(spark, state, feed, last)
