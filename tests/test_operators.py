@@ -160,3 +160,15 @@ def test_chain_applies_left_to_right(spark):
 def test_feeds_declare_every_raw_column():
     assert set(FEEDS) == {"circuits", "races", "constructors", "drivers", "results", "pit_stops",
                           "lap_times", "qualifying"}
+
+
+def test_ingest_qualifying_keeps_empty_times_and_nulls_markers(spark, scratch):
+    raw, out = os.path.join(scratch, "raw"), os.path.join(scratch, "processed")
+    _write_text(os.path.join(raw, "qualifying", "a", "doc.json"),
+                '[{"qualifyId": 1, "raceId": 9, "driverId": 3, "constructorId": 4, "position": 1,'
+                ' "q1": "1:30.100", "q2": "", "q3": "\\\\N"}]')
+    _write_text(os.path.join(raw, "qualifying", "b", "doc.json"),
+                '[{"qualifyId": 2, "raceId": 9, "driverId": 5, "constructorId": 4, "position": 2, "q1": ""}]')
+    rows = {r.qualify_id: r for r in ingest(spark, "qualifying", raw, out).collect()}
+    assert rows[1].q1 == "1:30.100" and rows[1].q2 == "" and rows[1].q3 is None
+    assert rows[2].q1 == "" and rows[2].q2 is None
