@@ -172,3 +172,16 @@ def test_ingest_qualifying_keeps_empty_times_and_nulls_markers(spark, scratch):
     rows = {r.qualify_id: r for r in ingest(spark, "qualifying", raw, out).collect()}
     assert rows[1].q1 == "1:30.100" and rows[1].q2 == "" and rows[1].q3 is None
     assert rows[2].q1 == "" and rows[2].q2 is None
+
+
+def test_ingest_results_replaces_partitions_absent_from_new_input(spark, scratch):
+    first, second, out = (os.path.join(scratch, d) for d in ("raw1", "raw2", "processed"))
+    _write_text(os.path.join(first, "results.json", "p.json"),
+                '{"resultId": 1, "raceId": 10, "points": 1.0}\n{"resultId": 2, "raceId": 20, "points": 2.0}\n'
+                '{"resultId": 3, "points": 3.0}\n')
+    _write_text(os.path.join(second, "results.json", "p.json"), '{"resultId": 4, "raceId": 10, "points": 4.0}\n')
+    rows = ingest(spark, "results", first, out).collect()
+    assert sorted((r.race_id or 0) for r in rows) == [0, 10, 20]
+    back = ingest(spark, "results", second, out)
+    assert dict(back.dtypes)["race_id"] == "bigint"
+    assert [(r.result_id, r.race_id) for r in back.collect()] == [(4, 10)]
