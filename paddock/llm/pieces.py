@@ -29,7 +29,7 @@ SPACE_MARK = "▁"
 # Bytes of distinct words that are matched at a time, which bounds the edges held in memory.
 MATCHED_BYTES = 1 << 18
 NO_MERGE, NEVER = -1, 1 << 62
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_PAIRS = 1_000_000
 
 
@@ -121,14 +121,14 @@ class Matcher:
         key = np.zeros(n + width, np.uint64)
         for k in range(8):
             key[:n] = (key[:n] << np.uint64(8)) | np.where(left > k, padded[k:n + k], 0).astype(np.uint64)
-        order = np.argsort(key[:n], kind="stable")
+        order = np.argsort(key[:n])
         rank, known = np.zeros(n + width, np.int64), 8
         fresh = np.concatenate(([True], np.diff(key[order]) != 0))
         while known < width and not fresh.all():
             rank[order] = np.cumsum(fresh)
             after = np.where(left > known, rank[known:n + known], 0)
             both = rank[:n] * (n + 1) + after
-            order = np.argsort(both, kind="stable")
+            order = np.argsort(both)
             fresh = np.concatenate(([True], np.diff(both[order]) != 0))
             known *= 2
         keys = np.stack([np.where(left > 8 * k, key[8 * k:n + 8 * k], 0)[order] for k in range(self.levels)])
@@ -171,16 +171,23 @@ class Encoder:
         self.unknown: dict[bytes, int] = {}
         self.follows: dict[int, bool] = {}
         self.known: dict[bytes, list[int]] = {}
+        self.older: dict[bytes, list[int]] = {}
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """The piece numbers of each word; characters without a piece become single bytes."""
-        # Clearing full memories costs time, never results.
+        # Forgetting costs time, never results. Words in use move on to the new memory.
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         if len(self.follows) > REMEMBERED_PAIRS:
             self.follows.clear()
-        known = self.known
-        new = [word for word in words if word not in known]
+        known, older = self.known, self.older
+        new = []
+        for word in words:
+            if word not in known:
+                if word in older:
+                    known[word] = older[word]
+                else:
+                    new.append(word)
         at = 0
         while at < len(new):
             to, size = at, 0
@@ -211,7 +218,7 @@ class Encoder:
             chars = [data[a:a + n].tobytes() for a, n in zip(extra.tolist(), size[extra].tolist())]
             start, length = np.concatenate((start, extra)), np.concatenate((length, size[extra]))
             piece = np.concatenate((piece, [self._unknown(char) for char in chars]))
-        order = np.argsort(start * (int(length.max(initial=0)) + 1) - length, kind="stable")
+        order = np.argsort(start * (int(length.max(initial=0)) + 1) - length)
         return start[order], piece[order], length[order]
 
     def _unknown(self, char: bytes) -> int:

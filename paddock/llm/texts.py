@@ -171,6 +171,11 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def distinct(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     """The distinct byte ranges, and for each range the number of its distinct one."""
-    _, first, which = np.unique(range_hashes(data, start, end), return_index=True, return_inverse=True)
-    raw = data.tobytes()
+    hashes = range_hashes(data, start, end)
+    order = np.argsort(hashes)
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(fresh) - 1
+    first, raw = order[fresh], data.tobytes()
     return [raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())], which
