@@ -17,12 +17,12 @@ its size has a bound that no corpus exceeds.
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paddock.llm import texts
@@ -63,12 +63,18 @@ class Automaton(NamedTuple):
     after: list[int]
 
 
-def _pack(array: np.ndarray) -> bytes:
-    return pa.compress(array.tobytes(), "zstd", asbytes=True)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers, first all lowest bytes, then all next ones and so on, which takes less."""
+    return pa.compress(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, size: int) -> bytes:
-    return pa.decompress(packed, size, "zstd", asbytes=True)
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
+def _block_spelling(row: dict) -> list[bytes]:
+    return pa.decompress(row["spelled"], row["n_spelled"], "zstd", asbytes=True).split(b"\n") if row["used"] else []
 
 
 BLOCKS = ("block long, ids array<string>, learn array<boolean>, counts array<int>, spelled binary, n_spelled long, "
@@ -77,6 +83,7 @@ BLOCKS = ("block long, ids array<string>, learn array<boolean>, counts array<int
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each few megabytes of texts as one row: its distinct words, their training counts, and each text's words."""
+    block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for piece in texts.pieces(batch, 1):
             data, offsets = texts.utf8(texts.filled(piece.column(1)))
@@ -84,18 +91,22 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = texts.words(data, offsets)
             found, which = texts.distinct(data, words.start, words.end)
             learn = piece.column(2).to_numpy(zero_copy_only=False).astype(bool)
+            # Frequent words get small numbers, which compress well.
+            order = np.argsort(-np.bincount(which, minlength=len(found)), kind="stable")
+            which = np.argsort(order)[which]
             used = np.bincount(which[learn[words.text]], minlength=len(found))
-            spelled, tokens = b"\n".join(found), which.astype(np.int32)
-            row = [secrets.randbits(63), piece.column(0).to_pylist(), learn, words.counts.astype(np.int32), pa.compress(spelled, "zstd", asbytes=True),
-                   len(spelled), used.astype(np.int32), _pack(tokens), tokens.nbytes]
+            spelled = b"\n".join([found[i] for i in order.tolist()])
+            row = [block, piece.column(0).to_pylist(), learn, words.counts.astype(np.int32), pa.compress(spelled, "zstd", asbytes=True),
+                   len(spelled), used.astype(np.int32), _pack(which), len(which)]
             yield pa.record_batch([pa.array([value]) for value in row], names=[part.split()[0] for part in BLOCKS.split(", ")])
+            block += 1
 
 
 def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            n = len(row["used"])
-            found = _unpack(row["spelled"], row["n_spelled"]).split(b"\n") if n else []
+            found = _block_spelling(row)
+            n = len(found)
             yield pa.record_batch([pa.array([row["block"]] * n, pa.int64()), pa.array(np.arange(n, dtype=np.int32)),
                                    pa.array(found, pa.binary()), pa.array(row["used"], pa.int64())], names=["block", "at", "word", "n"])
 
@@ -123,9 +134,8 @@ def word_log10(counts: np.ndarray, totals: Totals) -> np.ndarray:
 
 def _numbers(row: dict, words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's words by place, their numbers in the automaton (0: none), and the offsets of its texts."""
-    which = np.frombuffer(_unpack(row["tokens"], row["n_tokens"]), np.int32)
-    found = _unpack(row["spelled"], row["n_spelled"]).split(b"\n") if len(which) else []
-    return which, np.array([words.get(word, 0) for word in found], np.int64), np.concatenate(([0], np.cumsum(row["counts"]))).astype(np.int64)
+    which = _unpack(row["tokens"], row["n_tokens"])
+    return which, np.array([words.get(word, 0) for word in _block_spelling(row)], np.int64), np.concatenate(([0], np.cumsum(row["counts"]))).astype(np.int64)
 
 
 def block_runs(numbers: np.ndarray, offsets: np.ndarray, learn: np.ndarray) -> np.ndarray:
@@ -258,7 +268,7 @@ def score(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text"
     frequent = words.where((F.col("n") > 0) & (F.col("n") >= WORD_SHARE * totals.tokens)).toArrow()
     frequent = sorted(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
     numbered = spark.sparkContext.broadcast({word: i + FIRST_WORD for i, (word, _) in enumerate(frequent)})
-    runs = (blocks.select("learn", "counts", "spelled", "n_spelled", "tokens", "n_tokens")
+    runs = (blocks.select("learn", "counts", "spelled", "n_spelled", "used", "tokens", "n_tokens")
             .mapInArrow(lambda batches: _count_runs(batches, numbered.value), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= max(2.0, RUN_SHARE * totals.tokens)).toArrow())
     automaton = spark.sparkContext.broadcast(build_automaton(frequent, dict(zip(runs["run"].to_pylist(), runs["n"].to_pylist())), totals))
