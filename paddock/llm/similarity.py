@@ -33,10 +33,10 @@ COLUMNS = 4096
 def choose_bands(threshold: float, recall: float, hashes: int = MOST_HASHES) -> tuple[int, int]:
     """Bands and rows: the most rows, which keeps strangers apart, that reach the recall at the threshold."""
     for rows in range(hashes, 0, -1):
-        missed = 1 - threshold ** rows
-        bands = 1 if missed <= 0 else int(np.ceil(np.log(1 - recall) / np.log(missed)))
+        found = threshold ** rows
+        bands = 1 if found >= recall else np.ceil(np.log1p(-recall) / np.log1p(-found))
         if bands * rows <= hashes:
-            return bands, rows
+            return int(bands), rows
     raise ValueError(f"no banding with {hashes} hashes reaches recall {recall} at {threshold}")
 
 
