@@ -36,12 +36,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     best = F.max(F.struct(*[F.col(c) for c in ordered])).alias("_best")
     picked = df.groupBy(*keys).agg(best)
     return picked.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``order``."""
-    payload = [c for c in df.columns if c not in keys]
-    ordered = list(order) + [c for c in payload if c not in order]
-    best = F.min(F.struct(*[F.col(c) for c in ordered])).alias("_best")
-    picked = df.groupBy(*keys).agg(best)
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])

@@ -20,7 +20,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 # Lineage defaults: the author stamped on every loaded row and the name of the
 # system the feeds come from.
-DEFAULT_AUTHOR = "PSD"
+DEFAULT_AUTHOR = "paddock"
 DEFAULT_SOURCE = "Ergast"
 
 

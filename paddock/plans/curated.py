@@ -91,11 +91,6 @@ def current_dimension(spark: SparkSession, data_dir: str, feed: str,
                           "first_file_date", F.col("_best.file_date").alias("file_date"))
 
 
-def current_races(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current races: race_id, year, round, circuit_id, name, date, time, race_timestamp."""
-    return current_dimension(spark, data_dir, "races")
-
-
 def distinct_laps(spark: SparkSession, data_dir: str, by_driver: bool = False) -> DataFrame:
     """Distinct lap rows: race_id, driver_id, lap, position, time, millisecond.
 

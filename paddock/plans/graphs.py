@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from paddock.operators import components
 from paddock.plans.curated import results_in_current_races
 from paddock.session import shared_dir
 
@@ -37,63 +38,45 @@ def finisher_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
-             max_iter: int = 1000, iterations_per_check: int = 10) -> DataFrame:
+             iterations_per_check: int = 10) -> DataFrame:
     """Stationary PageRank by power iteration; scores sum to 1.
 
     A node passes ``damping`` of its score along its out-edges in proportion
     to weight; nodes without out-edges spread theirs evenly over all nodes;
     ``1 - damping`` is spread evenly.
 
-    The mass of nodes without out-edges flows to a virtual node that hands
-    it on evenly in the next iteration, so an iteration is a pure join and
-    aggregation with no value fetched to the driver. Iterations run in
-    batches; after each batch the scores are checkpointed and the L1 change
-    of the last iteration is checked against ``tol`` (the remaining error is
-    below ``tol * damping / (1 - damping)``).
+    Whatever is spread evenly only scales all scores alike, so the iteration
+    leaves out what nodes without out-edges would spread and divides by the
+    total at the end. An iteration is then one join and one aggregation.
+    Iterations run in batches; after each the scores are checkpointed, and the
+    loop ends once the last iteration changed them by less than ``tol`` in
+    all. Each iteration shrinks the change by ``damping``, so it always ends.
     """
-    n, smallest = nodes.agg(F.count("*"), F.min("driver_id")).first()
+    n = nodes.count()
     if n == 0:
         return nodes.select("driver_id", F.lit(None).cast("double").alias("score"))
-    virtual = smallest - 1
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     links = (edges.join(out_weight, "src")
-             .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("out_weight")).alias("share")))
-    to_virtual = (nodes.join(out_weight.withColumnRenamed("src", "driver_id"), "driver_id", "left_anti")
-                  .select(F.col("driver_id").alias("src"), F.lit(virtual).cast("bigint").alias("dst"),
-                          F.lit(damping).alias("share")))
-    from_virtual = nodes.select(F.lit(virtual).cast("bigint").alias("src"), F.col("driver_id").alias("dst"),
-                                F.lit(1.0 / n).alias("share"))
-    graph = links.unionByName(to_virtual).unionByName(from_virtual).checkpoint(eager=True)
-    base = (1.0 - damping) / n
-    ids = nodes.select("driver_id").unionByName(
-        nodes.limit(1).select(F.lit(virtual).cast("bigint").alias("driver_id"))).checkpoint(eager=True)
-    is_virtual = F.col("driver_id") == F.lit(virtual)
-    scores = ids.withColumn("score", F.when(is_virtual, F.lit(0.0)).otherwise(F.lit(1.0 / n))).checkpoint(eager=True)
+             .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("out_weight")).alias("share"))
+             .checkpoint(eager=True))
+    ids = nodes.select("driver_id").checkpoint(eager=True)
+    base = F.lit((1.0 - damping) / n)
 
     def step(current: DataFrame) -> DataFrame:
-        flow = (graph.join(current.withColumnRenamed("driver_id", "src"), "src")
+        flow = (links.join(current.withColumnRenamed("driver_id", "src"), "src")
                 .groupBy(F.col("dst").alias("driver_id"))
                 .agg(F.sum(F.col("share") * F.col("score")).alias("inflow")))
-        return (ids.join(flow, "driver_id", "left")
-                .select("driver_id", (F.when(is_virtual, F.lit(0.0)).otherwise(F.lit(base))
-                                      + F.coalesce("inflow", F.lit(0.0))).alias("score")))
+        return ids.join(flow, "driver_id", "left").select("driver_id", (base + F.coalesce("inflow", F.lit(0.0))).alias("score"))
 
-    done = 0
-    while done < max_iter:
-        current = scores
+    scores, change = ids.withColumn("score", base), tol
+    while change >= tol:
         for _ in range(iterations_per_check - 1):
-            current = step(current)
-        last = current.checkpoint(eager=True)
-        new = step(last).checkpoint(eager=True)
-        done += iterations_per_check
-        change = (new.where(~is_virtual).join(last.withColumnRenamed("score", "old"), "driver_id")
-                  .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
-        scores = new
-        if change < tol:
-            break
-    # At the fixed point the real nodes hold all the mass (the virtual node
-    # only carries the damped dangling share, already counted in their base).
-    return scores.where(~is_virtual).select("driver_id", "score")
+            scores = step(scores)
+        last = scores.checkpoint(eager=True)
+        scores = step(last).checkpoint(eager=True)
+        change, total = (scores.join(last.withColumnRenamed("score", "old"), "driver_id")
+                         .agg(F.sum(F.abs(F.col("score") - F.col("old"))), F.sum("score")).first())
+    return scores.select("driver_id", (F.col("score") / total).alias("score"))
 
 
 def driver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,38 +92,11 @@ def driver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000,
-                         iterations_per_check: int = 5) -> DataFrame:
-    """Label every node with the smallest node id of its component.
-
-    Min-label propagation over undirected edges: each round a node takes the
-    smallest label among itself and its neighbours, until no label changes.
-    Rounds run in batches between checkpoints and convergence checks.
-    """
-    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().checkpoint(eager=True))
-    labels = nodes.select(F.col("driver_id").alias("node"), F.col("driver_id").alias("label")).checkpoint(eager=True)
-
-    def step(current: DataFrame) -> DataFrame:
-        offered = (both.join(current.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        return (current.join(offered, "node", "left")
-                .select("node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label")))
-
-    done = 0
-    while done < max_iter:
-        current = labels
-        for _ in range(iterations_per_check - 1):
-            current = step(current)
-        last = current.checkpoint(eager=True)
-        new = step(last).checkpoint(eager=True)
-        done += iterations_per_check
-        changed = (new.join(last.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its component; a node without edges with its own."""
+    found = components.connected_components(edges)
+    return (nodes.select(F.col("driver_id").alias("node")).join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("label")))
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,14 +97,3 @@ def read_processed(spark: SparkSession, processed_root: str, feed: Feed | str) -
     if feed.partition_by:
         return read_partitioned(spark, path, processed_schema(spark, feed))
     return read_table(spark, path)
-
-
-def ingest_all(spark: SparkSession, raw_root: str, processed_root: str, *,
-               file_date: str = DEFAULT_FILE_DATE, author: str = DEFAULT_AUTHOR,
-               source: str = DEFAULT_SOURCE, load_time: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Run all eight ingestion jobs with one load time."""
-    stamp = load_time or dt.datetime.now(dt.timezone.utc)
-    return {name: ingest(spark, name, raw_root, processed_root, file_date=file_date,
-                         author=author, source=source, load_time=stamp)
-            for name in FEEDS}
-

@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paddock.operators.dedup import latest_per_key
 from paddock.operators.transforms import chain, null_markers, rename_columns
@@ -35,19 +35,22 @@ def feed_schema(name: str) -> StructType:
     return StructType.fromDDL(FEEDS[name].schema)
 
 
+LINE_ORDER = StructType([StructField("file", StringType()), StructField("row", LongType())])
 STREAM_RESULT_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "grid", "position",
                          "position_text", "position_order", "points", "laps", "time", "milliseconds",
                          "status_id"]
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, file_pattern: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of the Parquet files in ``folder`` matching ``file_pattern``,
-    with each row's file order as ``line_order``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of one feed, with each row's file order as ``line_order``.
+
+    Takes the Parquet files in ``folder`` whose names begin with the feed's,
+    and the part files of folders named so.
+    """
+    reader = spark.readStream.schema(feed_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(folder)
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     return df.withColumn("line_order", F.struct(F.col("_metadata.file_path").alias("file"),
                                                 F.col("_metadata.row_index").alias("row")))
 
@@ -66,10 +69,15 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id:020d}")
 
 
-def read_upsert_log(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """The current rows of an upsert log: per key, the row of the latest batch."""
+def read_upsert_log(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType,
+                    order: str = "batch") -> DataFrame:
+    """The current rows of an upsert log: per key, the row with the latest ``order``, by default the latest batch.
+
+    An empty batch is added once, so the log of a stream without input is an empty table.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table}/batch=-1")
     log = spark.read.schema(_with_batch(schema)).parquet(table)
-    return latest_per_key(log, keys, ["batch"]).drop("batch")
+    return latest_per_key(log, keys, [order]).drop("batch", order)
 
 
 def _run_upsert_query(updates: DataFrame, table: str, checkpoint: str, output_mode: str = "update") -> None:
@@ -82,7 +90,7 @@ def _run_upsert_query(updates: DataFrame, table: str, checkpoint: str, output_mo
 
 
 def _lap_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    return read_stream(spark, data_dir, feed_schema("lap_times"), "lap_times*.parquet", max_files_per_trigger)
+    return read_stream(spark, data_dir, "lap_times", max_files_per_trigger)
 
 
 def live_positions(laps: DataFrame) -> DataFrame:
@@ -147,7 +155,7 @@ def pit_stops_per_window(stops: DataFrame, width: int = 10) -> DataFrame:
 def run_pit_stops_per_window(spark: SparkSession, data_dir: str, output: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     output, checkpoint = _locations(spark, "pit_stops_per_window", output, checkpoint)
-    stops = read_stream(spark, data_dir, feed_schema("pit_stops"), "pit_stops*.parquet", max_files_per_trigger)
+    stops = read_stream(spark, data_dir, "pit_stops", max_files_per_trigger)
     _run_upsert_query(pit_stops_per_window(stops), output, checkpoint)
     schema = StructType.fromDDL("race_id bigint, window_start bigint, stops bigint, drivers bigint, total_ms bigint")
     return read_upsert_log(spark, output, ["race_id", "window_start"], schema)
@@ -189,14 +197,16 @@ def run_results_upsert_stream(spark: SparkSession, data_dir: str, output: str |
                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert every results line into a results table by result id; the later line wins."""
     output, checkpoint = _locations(spark, "results_upsert_stream", output, checkpoint)
-    lines = read_stream(spark, data_dir, feed_schema("results"), "results*.parquet", max_files_per_trigger)
+    lines = read_stream(spark, data_dir, "results", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_latest_results(batch).drop("line_order"), output, batch_id)
+        write_batch(_latest_results(batch), output, batch_id)
 
     (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
      .trigger(availableNow=True).start().awaitTermination())
-    return read_upsert_log(spark, output, ["result_id"], _results_schema())
+    # Files may arrive out of name order, so the line's place decides, not its batch.
+    schema = StructType([*_results_schema().fields, StructField("line_order", LINE_ORDER)])
+    return read_upsert_log(spark, output, ["result_id"], schema, "line_order")
 
 
 def run_constructor_points_stream(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from paddock.session import build_session
@@ -34,11 +33,3 @@ def odd() -> str:
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="paddock-test-")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every feed table of ``data_dir`` as a view."""
-    con = duckdb.connect()
-    for name in ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con

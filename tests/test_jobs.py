@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import duck
+from feed_views import duck
 from paddock.plans import approx, deliveries, geo, graphs, quality
 from paddock.streaming import live
 
@@ -205,17 +205,48 @@ def test_validate_results_clean_rows_are_last_lines(spark, odd):
 
 def test_quarantine_splits_results_and_races(spark, odd, scratch):
     reasons = quality.quarantine_results(spark, odd, os.path.join(scratch, "clean"), os.path.join(scratch, "q"))
-    clean = spark.read.parquet(os.path.join(scratch, "clean"))
-    failing = {r.result_id for r in reasons.where(~F.col("reason").isin("repeated_line", "superseded")).collect()}
-    kept = {r.result_id for r in clean.select("result_id").collect()}
-    assert kept.isdisjoint(failing)
-    assert kept | failing == {r.result_id for r in quality.results_upsert(spark, odd).collect()}
+    failing = {r.result_id for r in reasons.collect()}
+    kept = {r.result_id for r in spark.read.parquet(os.path.join(scratch, "clean")).collect()}
+    assert failing and kept.isdisjoint(failing)
+    assert kept | failing == {r.result_id for r in quality.last_results(spark, odd).collect()}
+    lines = spark.read.parquet(os.path.join(scratch, "q")).groupBy("result_id", "reason").agg(F.count("*").alias("lines"))
+    assert_same(lines, reasons.toPandas())
     issues = quality.quarantine_races(spark, odd, os.path.join(scratch, "races"), os.path.join(scratch, "rq"))
     current = spark.read.parquet(os.path.join(scratch, "races"))
     bad = {r.race_id for r in issues.collect()}
     assert bad and bad.isdisjoint({r.race_id for r in current.collect()})
 
 
+def test_merging_results_again_changes_nothing(spark, odd, scratch):
+    first = quality.results_upsert(spark, odd, output=os.path.join(scratch, "1"))
+    again = quality.results_upsert(spark, odd, os.path.join(scratch, "1"), os.path.join(scratch, "2"))
+    assert_same(again, first.toPandas())
+
+
+def test_components_of_a_long_chain(spark):
+    # A made-up chain in which labels passed from neighbour to neighbour would need 3,000 rounds.
+    links = spark.range(1, 3000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    labels = graphs.connected_components(spark.range(1, 3002).withColumnRenamed("id", "driver_id"), links).groupBy("label").count().collect()
+    assert sorted(tuple(r) for r in labels) == [(1, 3000), (3001, 1)]
+
+
+@pytest.mark.parametrize("job, table", [(live.run_lap_stream_dedup, "lap_times"), (live.run_live_positions, "lap_times"),
+                                        (live.run_results_upsert_stream, "results")], ids=lambda v: getattr(v, "__name__", str(v)))
+def test_streams_read_folders_of_part_files(spark, odd, scratch, job, table):
+    source = pq.read_table(os.path.join(odd, f"{table}.parquet"))
+    folder = os.path.join(scratch, "parts", f"{table}.parquet")
+    os.makedirs(folder)
+    half = source.num_rows // 2
+    # The later lines land first.
+    for part, rows in ((1, source.slice(half)), (0, source.slice(0, half))):
+        pq.write_table(rows, os.path.join(folder, f"part-{part}.parquet"))
+        os.utime(os.path.join(folder, f"part-{part}.parquet"), (2e9 - part, 2e9 - part))
+    parts = job(spark, os.path.dirname(folder), os.path.join(scratch, "o"), os.path.join(scratch, "c"), 1)
+    assert_same(parts, job(spark, odd).toPandas())
+    os.makedirs(os.path.join(scratch, "none"))
+    assert job(spark, os.path.join(scratch, "none")).count() == 0
+
+
 @pytest.mark.parametrize("feed", ["circuits", "races", "constructors", "drivers"])
 def test_merging_deliveries_one_by_one_with_a_replay_equals_all_at_once(spark, odd, feed):
     from paddock.plans.curated import current_dimension, dimension_rows

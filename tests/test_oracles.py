@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import duck
+from feed_views import duck
 from paddock.plans import laps, pits, quality, seasons, deliveries, sql
 from paddock.plans.ingest import clean_feed
 from paddock.plans.presentation import (build_constructor_standings, build_constructor_standings_by_id,
