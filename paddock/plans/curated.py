@@ -91,20 +91,24 @@ def current_dimension(spark: SparkSession, data_dir: str, feed: str,
                           "first_file_date", F.col("_best.file_date").alias("file_date"))
 
 
-def distinct_laps(spark: SparkSession, data_dir: str, by_driver: bool = False) -> DataFrame:
-    """Distinct lap rows: race_id, driver_id, lap, position, time, millisecond.
+def lap_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Lap rows as delivered, copies included: race_id, driver_id, lap and the given other columns."""
+    return read_landing(spark, data_dir, "lap_times").select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", *columns)
+
+
+def distinct_laps(spark: SparkSession, data_dir: str, columns: Sequence[str], by_driver: bool = False) -> DataFrame:
+    """Distinct laps: race_id, driver_id, lap and the given others of position, time and millisecond.
 
     Rows equal in race, driver and lap are copies, so each distinct row is one
-    lap of one driver. Copies are removed first, partly on the map side, so
-    even a group of copies holding a large share of the feed is reduced
-    before it is shuffled. With ``by_driver`` the distinct rows are then
-    hash-partitioned once by (race_id, driver_id), and that partitioning
-    serves every later window or aggregation over one driver's race; a race
-    holding many laps is spread over its drivers.
+    lap of one driver, whichever columns are read. Copies are removed first,
+    partly on the map side, so even a group of copies holding a large share of
+    the feed is reduced before it is shuffled. With ``by_driver`` the distinct
+    rows are then hash-partitioned once by (race_id, driver_id), and that
+    partitioning serves every later window or aggregation over one driver's
+    race; a race holding many laps is spread over its drivers.
     """
-    laps = read_landing(spark, data_dir, "lap_times").select(
-        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-        "lap", "position", "time", "millisecond").distinct()
+    laps = lap_rows(spark, data_dir, columns).distinct()
     return laps.repartition("race_id", "driver_id") if by_driver else laps
 
 

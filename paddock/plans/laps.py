@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from paddock.plans.curated import current_dimension, distinct_laps, distinct_pit_stops
+from paddock.plans.curated import current_dimension, distinct_laps, distinct_pit_stops, lap_rows
 
 
 def pit_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def driver_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A clean lap has a time, is not lap 1 and is neither a pit lap nor the lap after one.
     """
-    laps = distinct_laps(spark, data_dir, by_driver=True).select("race_id", "driver_id", "lap", "millisecond")
+    laps = distinct_laps(spark, data_dir, ["millisecond"], by_driver=True)
     pits = pit_laps(spark, data_dir).withColumn("pit", F.lit(True))
     marked = laps.join(pits, ["race_id", "driver_id", "lap"], "left")
     clean = F.col("millisecond").isNotNull() & (F.col("lap") > 1) & F.col("pit").isNull()
@@ -44,10 +44,10 @@ def driver_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_lap_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (race, driver, lap) whose time equals the race's fastest lap."""
-    laps = (distinct_laps(spark, data_dir).where(F.col("millisecond").isNotNull())
-            .select("race_id", "driver_id", "lap", "millisecond"))
+    laps = lap_rows(spark, data_dir, ["millisecond"]).where(F.col("millisecond").isNotNull())
+    # Copies do not change a minimum, so only the few fastest rows are rid of them.
     best = laps.groupBy("race_id").agg(F.min("millisecond").alias("millisecond"))
-    return laps.join(best, ["race_id", "millisecond"]).select("race_id", "driver_id", "lap", "millisecond")
+    return laps.join(best, ["race_id", "millisecond"]).select("race_id", "driver_id", "lap", "millisecond").distinct()
 
 
 def lap_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def lap_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     so a missing previous lap gives NULL instead of an older lap. The window
     runs on the per-driver partitioning of the distinct laps.
     """
-    laps = distinct_laps(spark, data_dir, by_driver=True).select("race_id", "driver_id", "lap", "position")
+    laps = distinct_laps(spark, data_dir, ["position"], by_driver=True)
     order = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     prev = F.when(F.lag("lap").over(order) == F.col("lap") - 1, F.lag("position").over(order))
     return (laps.withColumn("prev_position", prev)
@@ -83,7 +83,7 @@ def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Elapsed time is NULL unless every lap from 1 up to this one is recorded with a time.
     """
-    laps = distinct_laps(spark, data_dir, by_driver=True).select("race_id", "driver_id", "lap", "millisecond")
+    laps = distinct_laps(spark, data_dir, ["millisecond"], by_driver=True)
     so_far = (Window.partitionBy("race_id", "driver_id").orderBy("lap")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     timed = F.when(F.col("millisecond").isNotNull() & (F.col("lap") >= 1), 1).otherwise(0)
@@ -101,7 +101,7 @@ def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running order of every race lap: driver ids by position, then driver id."""
-    laps = distinct_laps(spark, data_dir)
+    laps = lap_rows(spark, data_dir, ["position"])
     per_driver = laps.groupBy("race_id", "lap", "driver_id").agg(F.min("position").alias("position"))
     chart = per_driver.groupBy("race_id", "lap").agg(
         F.array_sort(F.collect_list(F.struct("position", "driver_id"))).alias("_order"))
@@ -111,8 +111,7 @@ def lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_outliers(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
     """Laps slower than ``factor`` times the driver's median lap in that race."""
-    laps = (distinct_laps(spark, data_dir, by_driver=True).where(F.col("millisecond").isNotNull())
-            .select("race_id", "driver_id", "lap", "millisecond"))
+    laps = distinct_laps(spark, data_dir, ["millisecond"], by_driver=True).where(F.col("millisecond").isNotNull())
     typical = F.median("millisecond").over(Window.partitionBy("race_id", "driver_id"))
     return (laps.withColumn("driver_median_ms", typical)
             .where(F.col("millisecond") > F.lit(factor) * F.col("driver_median_ms"))
@@ -122,19 +121,18 @@ def lap_outliers(spark: SparkSession, data_dir: str, factor: float = 1.5) -> Dat
 
 def circuit_lap_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest lap ever recorded at each circuit, with who set it and when."""
-    laps = (distinct_laps(spark, data_dir).where(F.col("millisecond").isNotNull())
-            .select("race_id", "driver_id", "lap", "millisecond"))
+    laps = lap_rows(spark, data_dir, ["millisecond"]).where(F.col("millisecond").isNotNull())
     races = (current_dimension(spark, data_dir, "races", ["race_id", "year", "circuit_id"])
              .where(F.col("circuit_id").isNotNull()).select("race_id", "year", "circuit_id"))
     at_circuit = laps.join(races, "race_id")
     best = at_circuit.groupBy("circuit_id").agg(F.min("millisecond").alias("millisecond"))
     return (at_circuit.join(best, ["circuit_id", "millisecond"])
-            .select("circuit_id", "race_id", "year", "driver_id", "lap", "millisecond"))
+            .select("circuit_id", "race_id", "year", "driver_id", "lap", "millisecond").distinct())
 
 
 def laps_led_top(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` drivers by laps led in each season, ties at the cut kept."""
-    led = distinct_laps(spark, data_dir).where(F.col("position") == 1).select("race_id", "driver_id", "lap")
+    led = distinct_laps(spark, data_dir, ["position"]).where(F.col("position") == 1).select("race_id", "driver_id", "lap")
     races = current_dimension(spark, data_dir, "races", ["race_id", "year"]).select("race_id", "year")
     counts = led.join(races, "race_id").groupBy("year", "driver_id").agg(F.count("*").alias("laps_led"))
     ranked = counts.withColumn("ranking", F.rank().over(

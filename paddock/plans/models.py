@@ -122,7 +122,7 @@ def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     and position, the mean of the three laps before, laps since the last
     stop, and whether this lap or the previous one had a stop.
     """
-    laps = (distinct_laps(spark, data_dir, by_driver=True).where(F.col("millisecond").isNotNull())
+    laps = (distinct_laps(spark, data_dir, ["position", "millisecond"], by_driver=True).where(F.col("millisecond").isNotNull())
             .select("race_id", "driver_id", "lap", "position", "millisecond"))
     # Laps with a stop, and laps with a stop or right after one.
     stopped = (distinct_pit_stops(spark, data_dir).select("race_id", "driver_id", "lap").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from paddock.plans.curated import clean_results, current_dimension, distinct_laps, distinct_pit_stops
+from paddock.plans.curated import clean_results, current_dimension, distinct_laps, distinct_pit_stops, lap_rows
 
 
 def pit_stop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def stint_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     Stint 1 starts at lap 1; a stop on lap L before the last recorded lap
     starts a stint at L + 1.
     """
-    last = (distinct_laps(spark, data_dir, by_driver=True).groupBy("race_id", "driver_id")
-            .agg(F.max("lap").alias("max_lap")))
+    last = lap_rows(spark, data_dir).groupBy("race_id", "driver_id").agg(F.max("lap").alias("max_lap"))
     stop_laps = distinct_pit_stops(spark, data_dir).select("race_id", "driver_id", "lap").distinct()
     later = (stop_laps.join(last, ["race_id", "driver_id"])
              .where(F.col("lap") < F.col("max_lap"))
@@ -63,7 +62,7 @@ def team_pit_crew_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def pit_stop_position_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position on the lap before and after each stop, and places lost."""
     stops = distinct_pit_stops(spark, data_dir).select("race_id", "driver_id", "stop", "lap").distinct()
-    laps = distinct_laps(spark, data_dir).select("race_id", "driver_id", "lap", "position")
+    laps = distinct_laps(spark, data_dir, ["position"])
     before = laps.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"),
                          F.col("position").alias("position_before"))
     after = laps.select("race_id", "driver_id", (F.col("lap") - 1).alias("lap"),
