@@ -2,7 +2,7 @@
 
 import duckdb
 
-FEEDS = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
+FEEDS = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying", "status")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

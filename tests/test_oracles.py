@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from feed_views import duck
-from paddock.plans import laps, pits, quality, seasons, deliveries, sql
+from paddock.plans import laps, pits, quality, seasons, deliveries, sql, weekends
 from paddock.plans.ingest import clean_feed
 from paddock.plans.presentation import (build_constructor_standings, build_constructor_standings_by_id,
                                         build_driver_standings, build_race_results)
@@ -15,6 +15,8 @@ from paddock.sources.landing import read_landing
 from paddock.streaming import live
 
 BATCH_JOBS = {
+    "retirements_by_cause": weekends.retirements_by_cause,
+    "race_weekend_summary": weekends.race_weekend_summary,
     "merge_circuit_deliveries": deliveries.merge_circuit_deliveries,
     "merge_race_deliveries": deliveries.merge_race_deliveries,
     "merge_constructor_deliveries": deliveries.merge_constructor_deliveries,
