@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ from paddock.llm import texts
 
 MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+# Texts encoded at a time, fewer than usual as what is remembered takes memory too.
+ENCODED_BYTES = 5 << 19
 # Bytes of distinct words that are matched at a time, which bounds the edges held in memory.
 MATCHED_BYTES = 1 << 18
 NO_MERGE, NEVER = -1, 1 << 62
@@ -218,7 +221,9 @@ class Encoder:
             chars = [data[a:a + n].tobytes() for a, n in zip(extra.tolist(), size[extra].tolist())]
             start, length = np.concatenate((start, extra)), np.concatenate((length, size[extra]))
             piece = np.concatenate((piece, [self._unknown(char) for char in chars]))
-        order = np.argsort(start * (int(length.max(initial=0)) + 1) - length)
+        place = start * (int(length.max(initial=0)) + 1) - length
+        # Half as wide numbers are sorted faster.
+        order = np.argsort(place.astype(np.int32) if place.max(initial=0) < 1 << 31 else place)
         return start[order], piece[order], length[order]
 
     def _unknown(self, char: bytes) -> int:
@@ -243,7 +248,7 @@ class Encoder:
                 end = first[at + 1]
                 before = piece[path[-1]] if path else -1
                 while edge < end:
-                    if at + length[edge] not in closed:
+                    if not closed or at + length[edge] not in closed:
                         if before < 0:
                             break
                         pair = before * size + piece[edge]
@@ -264,6 +269,8 @@ class Encoder:
                     edge += 1
             out.append([number for edge in path for number in numbers[piece[edge]]])
             begin = stop
+            if closed:
+                closed.clear()
         return out
 
 
@@ -286,7 +293,7 @@ def encode_batch(encoder: Encoder, column: pa.Array) -> pa.ListArray:
     words, which = texts.distinct(data, start, end)
     coded = encoder.encode_words(words)
     sizes = np.array([len(c) for c in coded])
-    flat = np.fromiter((i for c in coded for i in c), np.int32, int(sizes.sum()))
+    flat = np.fromiter(chain.from_iterable(coded), np.int32, int(sizes.sum()))
     base, counts = (np.cumsum(sizes) - sizes)[which], sizes[which]
     ends = np.concatenate(([0], np.cumsum(counts)))
     numbers = flat[np.arange(ends[-1]) + np.repeat(base - ends[:-1], counts)]
@@ -321,7 +328,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id: str = "doc_id", text: st
         tokens = encode_batch(held[0], column)
         return [tokens, tokens.value_lengths()]
 
-    return texts.append_text_columns(docs, text, [id], "tokens array<int>, n_tokens int", run)
+    return texts.append_text_columns(docs, text, [id], "tokens array<int>, n_tokens int", run, ENCODED_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", text: str = "text") -> DataFrame:
@@ -357,4 +364,4 @@ def encode_documents(spark: SparkSession, data_dir: str, model: str | None = Non
         return [tokens, tokens.value_lengths(), pa.compute.equal(back, column)]
 
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return texts.append_text_columns(docs, "text", ["doc_id"], "tokens array<int>, n_tokens int, restored boolean", run)
+    return texts.append_text_columns(docs, "text", ["doc_id"], "tokens array<int>, n_tokens int, restored boolean", run, ENCODED_BYTES)

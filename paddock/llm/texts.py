@@ -27,12 +27,13 @@ IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 
 def append_text_columns(frame: DataFrame, text: str, keep: list[str], schema: str,
-                        compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+                        compute: Callable[[pa.Array], list[pa.Array]], size: int = PIECE_BYTES) -> DataFrame:
     """The columns ``keep`` of ``frame`` with new columns computed from its texts.
 
     ``compute`` gets an array of non-null texts (null counts as empty) and
-    returns one array for each column of the DDL ``schema``. A kept column
-    named like a new one, in any case, is replaced by it.
+    returns one array for each column of the DDL ``schema``; it gets texts of
+    about ``size`` bytes at a time. A kept column named like a new one, in any
+    case, is replaced by it.
     """
     added = StructType.fromDDL(schema)
     taken = {name.lower() for name in added.names}
@@ -43,7 +44,7 @@ def append_text_columns(frame: DataFrame, text: str, keep: list[str], schema: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, len(keep)):
+            for piece in pieces(batch, len(keep), size):
                 new = compute(filled(piece.column(len(keep))))
                 yield pa.RecordBatch.from_arrays([*piece.columns[:len(keep)], *new], names=out.names)
 
@@ -120,7 +121,7 @@ _powers: list[np.ndarray] = []
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64 and of its inverse, at least n of each."""
     if not _powers or len(_powers[0]) < n:
-        size = max(n, PIECE_BYTES + (1 << 16))
+        size = n + n // 8
         base = int(MULTIPLIER)
         for k, factor in enumerate((base, pow(base, -1, 2**64))):
             power = np.full(size, factor, np.uint64)
