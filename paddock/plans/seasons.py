@@ -234,37 +234,3 @@ def driver_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
         "driver_id", stint.alias("stint"), "constructor_id",
         F.col("_first.race_id").alias("first_race_id"), F.col("_first.date").alias("first_date"),
         F.col("_last.race_id").alias("last_race_id"), F.col("_last.date").alias("last_date"), "starts")
-
-
-def championship_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's cumulative points and championship rank after every race they entered.
-
-    Races of a season are numbered by date text, then race id. Each driver's
-    cumulative total holds from one of their races until their next, so it is
-    expanded over that span of race numbers; the standings after race k are
-    then the expanded rows at k, ranked within (season, k). The work is the
-    number of (driver, race) standings entries of a season, never pairs of
-    drivers.
-    """
-    res = results_in_current_races(spark, data_dir, ["driver_id", "constructor_id", "points"], ["year", "date"]).where(
-        keys_present())
-    entered = res.groupBy("year", "race_id", "date", "driver_id").agg(F.sum("points").alias("points"))
-    races = res.select("year", "race_id", "date").distinct()
-    numbered = races.withColumn("k", F.row_number().over(Window.partitionBy("year").orderBy("date", "race_id")))
-    last_k = numbered.groupBy("year").agg(F.max("k").alias("last_k"))
-    driver_races = entered.join(numbered, ["year", "race_id", "date"])
-    career = Window.partitionBy("year", "driver_id").orderBy("k")
-    totals = (driver_races
-              .withColumn("cumulative_points", F.sum("points").over(
-                  career.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("next_k", F.lead("k").over(career))
-              .join(last_k, "year"))
-    span_end = F.coalesce(F.col("next_k") - 1, F.col("last_k"))
-    snapshot = totals.select("year", "driver_id", "race_id", "date", "points", "k", "cumulative_points",
-                             F.explode(F.sequence(F.col("k"), span_end)).alias("at_k"))
-    ranked = snapshot.withColumn("rank_after", F.rank().over(
-        Window.partitionBy("year", "at_k").orderBy(F.desc_nulls_last("cumulative_points"))).cast("int"))
-    # The row of a driver's own race carries its standing right after it.
-    return (ranked.where(F.col("at_k") == F.col("k"))
-            .select("year", "driver_id", "race_id", F.col("date").alias("race_date"), "points",
-                    "cumulative_points", "rank_after"))

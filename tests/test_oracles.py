@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from feed_views import duck
-from paddock.plans import laps, pits, quality, seasons, deliveries, sql, weekends
+from paddock.plans import laps, pits, progression, quality, seasons, deliveries, sql, weekends
 from paddock.plans.ingest import clean_feed
 from paddock.plans.presentation import (build_constructor_standings, build_constructor_standings_by_id,
                                         build_driver_standings, build_race_results)
@@ -41,7 +41,8 @@ BATCH_JOBS = {
     "lap_count_check": quality.lap_count_check,
     "race_time_reconciliation": quality.race_time_reconciliation,
     "qualifying_gaps": seasons.qualifying_gaps,
-    "championship_progression": seasons.championship_progression,
+    "championship_progression": progression.championship_progression,
+    "constructor_standings_progression": progression.constructor_standings_progression,
     "validate_races": quality.validate_races,
     "lap_time_consistency": quality.lap_time_consistency,
     "referential_integrity_report": quality.referential_integrity_report,

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from paddock.plans import approx, deliveries, geo, laps, pits, quality, seasons
+from paddock.plans import approx, deliveries, geo, laps, pits, progression, quality, seasons
 from paddock.plans.ingest import clean_feed
 from paddock.sources.feeds import FEEDS, read_feed
 
@@ -22,7 +22,7 @@ LANDED_JOBS = [
     seasons.grid_penalties, seasons.driver_career_stats, seasons.constructor_season_reliability,
     seasons.win_streaks, seasons.driver_team_stints, seasons.points_by_nationality, seasons.first_win_age,
     seasons.circuit_usage, seasons.constructor_points_share, seasons.season_active_counts,
-    seasons.championship_progression, deliveries.merge_driver_deliveries, deliveries.driver_history_scd2,
+    progression.championship_progression, deliveries.merge_driver_deliveries, deliveries.driver_history_scd2,
     approx.approx_distinct_drivers_per_season, approx.approx_lap_time_quantiles,
 ]
 
