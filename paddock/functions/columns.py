@@ -11,6 +11,9 @@ from paddock.sources.feeds import MISSING_MARKER
 # three-digit milliseconds.
 LAP_TIME_PATTERN = r"^(\d+):([0-5]\d)\.(\d{3})$"
 
+# The same with any two digits for the seconds, as qualifying times are taken.
+SESSION_TIME_PATTERN = r"^(\d+):(\d{2})\.(\d{3})$"
+
 # A wall-clock time on a 24-hour clock, HH:mm:ss.
 CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
@@ -48,13 +51,13 @@ def flag(condition: Column) -> Column:
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))
 
 
-def is_lap_time(text: Column | str) -> Column:
+def is_lap_time(text: Column | str, pattern: str = LAP_TIME_PATTERN) -> Column:
     """True where the text is a well-formed m:ss.SSS time (NULL text gives false)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(text.rlike(LAP_TIME_PATTERN), F.lit(False))
+    return F.coalesce(text.rlike(pattern), F.lit(False))
 
 
-def lap_time_ms(text: Column | str) -> Column:
+def lap_time_ms(text: Column | str, pattern: str = LAP_TIME_PATTERN) -> Column:
     """Milliseconds of an m:ss.SSS time; NULL unless well-formed.
 
     One pattern match checks the form; the parts are then cut by position
@@ -64,7 +67,7 @@ def lap_time_ms(text: Column | str) -> Column:
     minutes = F.substring_index(text, ":", 1).cast("bigint")
     seconds = F.substring(F.substring_index(text, ":", -1), 1, 2).cast("bigint")
     millis = F.substring(text, -3, 3).cast("bigint")
-    return F.when(is_lap_time(text), minutes * 60000 + seconds * 1000 + millis)
+    return F.when(is_lap_time(text, pattern), minutes * 60000 + seconds * 1000 + millis)
 
 
 def is_finished(status_id: Column | str) -> Column:

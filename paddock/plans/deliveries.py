@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from paddock.plans.curated import DIMENSION_COLUMNS, DIMENSION_KEYS, current_dimension, dimension_rows
+from paddock.plans.curated import DIMENSION_COLUMNS, DIMENSION_KEYS, dimension_rows
 from paddock.session import work_dir
 from paddock.sources.feeds import DIMENSION_FEEDS
-from paddock.sources.sinks import write_table
+from paddock.sources.sinks import read_table, write_table
 
 HISTORY_ATTRIBUTES = ["code", "dob", "driver_ref", "name", "nationality", "number"]
 
@@ -37,45 +37,78 @@ def merge_deliveries(current: DataFrame | None, delivery: DataFrame, feed: str)
                          "first_file_date", F.col("_best.file_date").alias("file_date"))
 
 
-def merge_circuit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_deliveries(spark: SparkSession, data_dir: str, feed: str, stored: str | None, output: str | None) -> DataFrame:
+    """Merge all deliveries of ``feed`` into the table at ``stored``, write the result to ``output`` and return it.
+
+    Without ``stored`` the table starts empty; without ``output`` it goes to a
+    new folder under the shared folder. The two paths must differ, so a failed
+    run leaves the stored table whole.
+    """
+    output = output or f"{work_dir(spark, feed)}/table"
+    before = read_table(spark, stored) if stored else None
+    write_table(merge_deliveries(before, dimension_rows(spark, data_dir, feed), feed), output)
+    return read_table(spark, output)
+
+
+def merge_circuit_deliveries(spark: SparkSession, data_dir: str, stored: str | None = None,
+                             output: str | None = None) -> DataFrame:
     """Current circuits: each id with the values of its latest delivery."""
-    return current_dimension(spark, data_dir, "circuits")
+    return upsert_deliveries(spark, data_dir, "circuits", stored, output)
 
 
-def merge_race_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_race_deliveries(spark: SparkSession, data_dir: str, stored: str | None = None,
+                          output: str | None = None) -> DataFrame:
     """Current races: late history and corrected start times replace earlier rows."""
-    return current_dimension(spark, data_dir, "races")
+    return upsert_deliveries(spark, data_dir, "races", stored, output)
 
 
-def merge_constructor_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_constructor_deliveries(spark: SparkSession, data_dir: str, stored: str | None = None,
+                                 output: str | None = None) -> DataFrame:
     """Current constructors: each id with the values of its latest delivery."""
-    return current_dimension(spark, data_dir, "constructors")
+    return upsert_deliveries(spark, data_dir, "constructors", stored, output)
 
 
-def merge_driver_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_driver_deliveries(spark: SparkSession, data_dir: str, stored: str | None = None,
+                            output: str | None = None) -> DataFrame:
     """Current drivers: each id with the values of its latest delivery."""
-    return current_dimension(spark, data_dir, "drivers")
+    return upsert_deliveries(spark, data_dir, "drivers", stored, output)
 
 
-def driver_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each driver's attributes with the deliveries between which it held.
+def merge_history(history: DataFrame | None, delivered: DataFrame) -> DataFrame:
+    """The version history after one or more deliveries of drivers (processed rows with ``file_date``).
 
     A version starts at a driver's first delivery and whenever an attribute
-    differs from the previous delivery (NULL equal to NULL). The window runs
-    over one driver's deliveries only, after repeats are removed.
+    differs from the version before (NULL equal to NULL). A changed row closes
+    the open version. Deliveries may be replayed, which changes nothing; new
+    ones must be later than those already in ``history``, as only the starts of
+    versions are kept. ``None`` starts an empty history.
     """
-    rows = (dimension_rows(spark, data_dir, "drivers").where(F.col("driver_id").isNotNull())
-            .select("driver_id", *HISTORY_ATTRIBUTES, "file_date").distinct())
-    attrs = F.struct(*HISTORY_ATTRIBUTES)
+    columns = ["driver_id", *HISTORY_ATTRIBUTES, "file_date"]
+    rows = delivered.where(F.col("driver_id").isNotNull()).select(*columns)
+    if history is not None:
+        rows = rows.unionByName(history.withColumnRenamed("valid_from", "file_date").select(*columns))
+    attributes = F.struct(*HISTORY_ATTRIBUTES)
     by_date = Window.partitionBy("driver_id").orderBy("file_date")
-    starts = (rows.withColumn("_prev", F.lag(attrs).over(by_date))
-              .where(F.col("_prev").isNull() | ~attrs.eqNullSafe(F.col("_prev"))))
-    versions = Window.partitionBy("driver_id").orderBy("file_date")
-    return (starts.withColumn("valid_to", F.lead("file_date").over(versions))
+    starts = (rows.distinct().withColumn("_before", F.lag(attributes).over(by_date))
+              .where(F.col("_before").isNull() | ~attributes.eqNullSafe(F.col("_before"))))
+    return (starts.withColumn("valid_to", F.lead("file_date").over(by_date))
             .select("driver_id", *HISTORY_ATTRIBUTES, F.col("file_date").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def driver_history_scd2(spark: SparkSession, data_dir: str, stored: str | None = None,
+                        output: str | None = None) -> DataFrame:
+    """Every version of each driver's attributes with the deliveries between which it held.
+
+    Merges all deliveries into the history at ``stored`` and writes it to
+    ``output``; both work as in ``upsert_deliveries``.
+    """
+    output = output or f"{work_dir(spark, 'driver_history')}/table"
+    before = read_table(spark, stored) if stored else None
+    write_table(merge_history(before, dimension_rows(spark, data_dir, "drivers")), output)
+    return read_table(spark, output)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

@@ -20,6 +20,8 @@ from paddock.functions.columns import is_finished
 from paddock.plans.curated import distinct_laps, distinct_pit_stops, results_in_current_races
 from paddock.plans.laps import pit_laps
 from paddock.plans.seasons import keys_present, qualifying_gaps
+from paddock.session import work_dir
+from paddock.sources.sinks import read_table, write_table
 
 SEED = 7
 HOLDOUT_BUCKETS = 5
@@ -32,7 +34,13 @@ def split_of(race_id: Column | str) -> Column:
 
 
 def _fit_and_score(rows: DataFrame, features: list[str], estimator) -> DataFrame:
-    """Train on the training split and add a ``prediction`` for every row."""
+    """Train on the training split and add a ``prediction`` for every row.
+
+    The features are stored once, under the shared folder, for training and scoring.
+    """
+    path = f"{work_dir(rows.sparkSession, 'model_features')}/rows"
+    write_table(rows, path)
+    rows = read_table(rows.sparkSession, path)
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     model = Pipeline(stages=[assembler, estimator]).fit(rows.where(F.col("split") == "train"))
     return model.transform(rows)
@@ -86,12 +94,25 @@ def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prior_rate(res: DataFrame, key: str, name: str) -> DataFrame:
-    """Share of earlier entries (by race date) of ``key`` that did not finish, and their count."""
-    per_race = res.groupBy(key, "race_id", "date").agg(F.sum("dnf").alias("d"), F.count("*").alias("n"))
-    before = Window.partitionBy(key).orderBy("date", "race_id").rowsBetween(Window.unboundedPreceding, -1)
-    return per_race.select(key, "race_id",
-                           (F.sum("d").over(before) / F.sum("n").over(before)).alias(f"{name}_dnf_rate"),
-                           F.coalesce(F.sum("n").over(before), F.lit(0)).cast("double").alias(f"{name}_entries"))
+    """Share of earlier entries of ``key`` that did not finish, and their count.
+
+    Earlier seasons count as whole totals and only the races of one season are
+    put in order together, so a long history is never sorted in one task.
+    """
+    totals = [F.sum("dnf").alias("d"), F.count("*").alias("n")]
+    per_race = res.groupBy(key, "year", "race_id", "date").agg(*totals)
+    in_season = Window.partitionBy(key, "year").orderBy("date", "race_id").rowsBetween(Window.unboundedPreceding, -1)
+    by_season = Window.partitionBy(key).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    seasons = res.groupBy(key, "year").agg(*totals).select(
+        key, "year", F.sum("d").over(by_season).alias("earlier_d"), F.sum("n").over(by_season).alias("earlier_n"))
+
+    def before(count: str) -> Column:
+        return F.coalesce(F.sum(count).over(in_season), F.lit(0)) + F.coalesce(f"earlier_{count}", F.lit(0))
+
+    return (per_race.join(seasons, [key, "year"])
+            .select(key, "race_id", before("d").alias("d"), before("n").alias("n"))
+            .select(key, "race_id", F.when(F.col("n") > 0, F.col("d") / F.col("n")).alias(f"{name}_dnf_rate"),
+                    F.col("n").cast("double").alias(f"{name}_entries")))
 
 
 def dnf_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

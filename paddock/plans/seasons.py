@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from paddock.functions.columns import is_finished, lap_time_ms, valid_date
+from paddock.functions.columns import SESSION_TIME_PATTERN, is_finished, lap_time_ms, valid_date
 from paddock.plans.curated import (clean_results, current_dimension, distinct_qualifying,
                                    results_in_current_races)
 
@@ -44,7 +44,7 @@ def grid_to_finish(spark: SparkSession, data_dir: str) -> DataFrame:
 def qualifying_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's best qualifying time in a race and its gap to pole."""
     quali = distinct_qualifying(spark, data_dir)
-    best = quali.withColumn("best_ms", F.least(lap_time_ms("q1"), lap_time_ms("q2"), lap_time_ms("q3")))
+    best = quali.withColumn("best_ms", F.least(*[lap_time_ms(q, SESSION_TIME_PATTERN) for q in ("q1", "q2", "q3")]))
     # Pole is a window over one race's qualifying rows (bounded by its entry list).
     pole = F.min("best_ms").over(Window.partitionBy("race_id"))
     gap = F.col("best_ms") - F.col("pole_ms")

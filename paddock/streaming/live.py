@@ -94,10 +94,13 @@ def _lap_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
 
 
 def live_positions(laps: DataFrame) -> DataFrame:
-    """Per race and driver: latest lap, position on it and distinct laps seen."""
-    distinct = laps.dropDuplicates(["raceId", "driverId", "lap"])
-    return distinct.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
-        F.max(F.struct("lap", "position")).alias("_last"), F.count("*").alias("laps_seen")
+    """Per race and driver: latest lap, position on it and distinct laps seen.
+
+    The state is one entry per driver and race, which holds the lap numbers seen.
+    """
+    return laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
+        F.max(F.struct("lap", "position")).alias("_last"),
+        F.size(F.collect_set("lap")).cast("bigint").alias("laps_seen")
     ).select("race_id", "driver_id", F.col("_last.lap").alias("last_lap"),
              F.col("_last.position").alias("position"), "laps_seen")
 

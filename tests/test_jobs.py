@@ -223,6 +223,22 @@ def test_merging_results_again_changes_nothing(spark, odd, scratch):
     assert_same(again, first.toPandas())
 
 
+def test_merging_driver_deliveries_and_history_in_parts(spark, odd, scratch):
+    from paddock.plans.curated import dimension_rows
+    rows = dimension_rows(spark, odd, "drivers")
+    history = None
+    days = sorted(r[0] for r in rows.select("file_date").distinct().collect())
+    for day in [*days, days[0], days[-1]]:
+        history = deliveries.merge_history(history, rows.where(F.col("file_date") == F.lit(day)))
+    first = deliveries.driver_history_scd2(spark, odd, output=os.path.join(scratch, "h1"))
+    assert_same(history, first.toPandas())
+    again = deliveries.driver_history_scd2(spark, odd, os.path.join(scratch, "h1"), os.path.join(scratch, "h2"))
+    assert_same(again, first.toPandas())
+    drivers = deliveries.merge_driver_deliveries(spark, odd, output=os.path.join(scratch, "d1"))
+    again = deliveries.merge_driver_deliveries(spark, odd, os.path.join(scratch, "d1"), os.path.join(scratch, "d2"))
+    assert_same(again, drivers.toPandas())
+
+
 def test_components_of_a_long_chain(spark):
     # A made-up chain in which labels passed from neighbour to neighbour would need 3,000 rounds.
     links = spark.range(1, 3000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))

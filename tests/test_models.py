@@ -3,6 +3,7 @@
 from pyspark.sql import Window, functions as F
 
 from paddock.plans import models
+from paddock.plans.curated import distinct_laps
 
 
 def test_finish_position_beats_grid_order_on_held_out_races(spark, sf001):
@@ -20,15 +21,20 @@ def test_dnf_probability_is_calibrated_on_held_out_races(spark, sf001):
     scored = models.dnf_risk_model(spark, sf001)
     row = (scored.where(F.col("split") == "test")
            .agg(F.avg("dnf_probability").alias("p"), F.avg(F.col("did_not_finish").cast("double")).alias("rate"),
-                F.min("dnf_probability").alias("lo"), F.max("dnf_probability").alias("hi")).first())
+                F.min("dnf_probability").alias("lo"), F.max("dnf_probability").alias("hi"),
+                F.avg(F.when(F.col("did_not_finish"), F.col("dnf_probability"))).alias("p_failed"),
+                F.avg(F.when(~F.col("did_not_finish"), F.col("dnf_probability"))).alias("p_finished")).first())
     assert 0.0 <= row.lo <= row.hi <= 1.0
     assert abs(row.p - row.rate) < 0.05
+    # Entries that did not finish were given a higher risk, which no constant does.
+    assert row.p_failed > row.p_finished
 
 
-def test_lap_forecast_beats_mean_lap_on_held_out_races(spark, sf001):
+def test_lap_forecast_beats_the_previous_lap_on_held_out_races(spark, sf001):
     scored = models.lap_time_forecast(spark, sf001)
-    mean_ms = scored.where(F.col("split") == "train").agg(F.avg("millisecond")).first()[0]
-    row = (scored.where(F.col("split") == "test")
+    before = distinct_laps(spark, sf001, ["millisecond"]).select(
+        "race_id", "driver_id", (F.col("lap") + 1).alias("lap"), F.col("millisecond").alias("previous_ms"))
+    row = (scored.where(F.col("split") == "test").join(before, ["race_id", "driver_id", "lap"])
            .agg(F.avg(F.abs(F.col("predicted_ms") - F.col("millisecond"))).alias("model"),
-                F.avg(F.abs(F.lit(mean_ms) - F.col("millisecond"))).alias("mean")).first())
-    assert row.model < row.mean
+                F.avg(F.abs(F.col("previous_ms") - F.col("millisecond"))).alias("previous")).first())
+    assert row.model < row.previous

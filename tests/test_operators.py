@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Row, functions as F
 
-from paddock.functions.columns import full_name, lap_time_ms, race_timestamp
+from paddock.functions.columns import SESSION_TIME_PATTERN, full_name, lap_time_ms, race_timestamp
 from paddock.operators.dedup import latest_per_key
 from paddock.operators.transforms import chain, null_markers, prefix_columns, rename_columns
 from paddock.plans.ingest import ingest, read_processed
@@ -51,6 +51,11 @@ def test_lap_time_parsing(spark):
     assert [r[0] for r in df.select(lap_time_ms("t")).collect()] == [83456, None, None, None, None]
 
 
+def test_session_times_take_any_two_digits_for_seconds(spark):
+    df = spark.createDataFrame([("1:23.456",), ("1:75.000",), ("1:5.000",), ("",)], "t string")
+    assert [r[0] for r in df.select(lap_time_ms("t", SESSION_TIME_PATTERN)).collect()] == [83456, 135000, None, None]
+
+
 def test_latest_per_key_takes_largest_order(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (2, 1, None)], "k int, o int, v string")
     got = {r.k: r.v for r in latest_per_key(df, ["k"], ["o"]).collect()}
