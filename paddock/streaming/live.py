@@ -8,8 +8,10 @@ micro-batch and neither loses nor repeats input.
 Keyed state tables (latest lap per driver, fastest lap per race, ...) are
 written as an upsert log: each micro-batch writes the keys it changed into
 its own folder ``batch=<id>``, overwriting that folder if the batch is
-replayed after a failure. Reading the table takes, per key, the row of the
-highest batch. Writes therefore cost the size of a batch, not of the table.
+replayed after a failure. Writes therefore cost the size of a batch, not of
+the table. Now and then a batch also stores the whole current table as a
+snapshot, so reading takes the last snapshot and the few batches after it.
+Older folders are never read again and may be expired.
 
 Each ``run_*`` function drives one query to the end of the available input
 (``availableNow``) and returns the resulting table; ``max_files_per_trigger``
@@ -18,7 +20,7 @@ splits the input into several micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -28,6 +30,7 @@ from paddock.operators.transforms import chain, null_markers, rename_columns
 from paddock.session import work_dir
 from paddock.sources.feeds import FEEDS
 
+BATCHES_PER_SNAPSHOT = 50
 
 
 def feed_schema(name: str) -> StructType:
@@ -60,33 +63,52 @@ def _locations(spark: SparkSession, name: str, output: str | None, checkpoint: s
     return output or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField("batch", LongType())])
+class UpsertLog(NamedTuple):
+    """A table under ``path`` that micro-batches change by key.
 
-
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Store one micro-batch's rows of an upsert log (idempotent per batch id)."""
-    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id:020d}")
-
-
-def read_upsert_log(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType,
-                    order: str = "batch") -> DataFrame:
-    """The current rows of an upsert log: per key, the row with the latest ``order``, by default the latest batch.
-
-    An empty batch is added once, so the log of a stream without input is an empty table.
+    Per key the row with the latest ``order`` counts, by default that of the latest batch.
     """
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table}/batch=-1")
-    log = spark.read.schema(_with_batch(schema)).parquet(table)
-    return latest_per_key(log, keys, [order]).drop("batch", order)
-
 
-def _run_upsert_query(updates: DataFrame, table: str, checkpoint: str, output_mode: str = "update") -> None:
-    query = (updates.writeStream.outputMode(output_mode)
+    path: str
+    keys: list[str]
+    schema: StructType
+    order: str = "batch"
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the rows of one micro-batch; writing it again replaces them."""
+        changed.write.mode("overwrite").parquet(f"{self.path}/log/batch={batch_id:020d}")
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            current = self._current(changed.sparkSession, batch_id)
+            current.write.mode("overwrite").parquet(f"{self.path}/snapshots/batch={batch_id:020d}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        return self._current(spark, None)
+
+    def _stored(self, spark: SparkSession, part: str) -> DataFrame:
+        # An empty batch is added once, so a log without batches is an empty table.
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(f"{self.path}/{part}/batch=-1")
+        schema = StructType([*self.schema.fields, StructField("batch", LongType())])
+        return spark.read.schema(schema).parquet(f"{self.path}/{part}")
+
+    def _current(self, spark: SparkSession, batch_id: int | None) -> DataFrame:
+        """The current rows; while ``batch_id`` is being written, only snapshots before it count."""
+        snapshots, log = self._stored(spark, "snapshots"), self._stored(spark, "log")
+        usable = snapshots if batch_id is None else snapshots.where(F.col("batch") < batch_id)
+        last = usable.agg(F.max("batch")).first()[0]
+        rows = log if last is None else log.where(F.col("batch") > last).unionByName(snapshots.where(F.col("batch") == last))
+        return latest_per_key(rows, self.keys, [self.order]).select(*self.schema.names)
+
+
+def _run_upsert_query(updates: DataFrame, log: UpsertLog, checkpoint: str) -> DataFrame:
+    """Write what each micro-batch changed until the input ends; returns the table."""
+    query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id))
+             .foreachBatch(log.write)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    return log.read(updates.sparkSession)
 
 
 def _lap_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -108,10 +130,9 @@ def live_positions(laps: DataFrame) -> DataFrame:
 def run_live_positions(spark: SparkSession, data_dir: str, output: str | None = None,
                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     output, checkpoint = _locations(spark, "live_positions", output, checkpoint)
-    updates = live_positions(_lap_stream(spark, data_dir, max_files_per_trigger))
-    _run_upsert_query(updates, output, checkpoint)
     schema = StructType.fromDDL("race_id bigint, driver_id bigint, last_lap bigint, position bigint, laps_seen bigint")
-    return read_upsert_log(spark, output, ["race_id", "driver_id"], schema)
+    updates = live_positions(_lap_stream(spark, data_dir, max_files_per_trigger))
+    return _run_upsert_query(updates, UpsertLog(output, ["race_id", "driver_id"], schema), checkpoint)
 
 
 def live_fastest_lap(laps: DataFrame) -> DataFrame:
@@ -126,9 +147,9 @@ def live_fastest_lap(laps: DataFrame) -> DataFrame:
 def run_live_fastest_lap(spark: SparkSession, data_dir: str, output: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     output, checkpoint = _locations(spark, "live_fastest_lap", output, checkpoint)
-    _run_upsert_query(live_fastest_lap(_lap_stream(spark, data_dir, max_files_per_trigger)), output, checkpoint)
     schema = StructType.fromDDL("race_id bigint, best_ms bigint, driver_id bigint, lap bigint")
-    return read_upsert_log(spark, output, ["race_id"], schema)
+    updates = live_fastest_lap(_lap_stream(spark, data_dir, max_files_per_trigger))
+    return _run_upsert_query(updates, UpsertLog(output, ["race_id"], schema), checkpoint)
 
 
 def live_race_leader(laps: DataFrame) -> DataFrame:
@@ -141,9 +162,9 @@ def live_race_leader(laps: DataFrame) -> DataFrame:
 def run_live_race_leader(spark: SparkSession, data_dir: str, output: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     output, checkpoint = _locations(spark, "live_race_leader", output, checkpoint)
-    _run_upsert_query(live_race_leader(_lap_stream(spark, data_dir, max_files_per_trigger)), output, checkpoint)
     schema = StructType.fromDDL("race_id bigint, lap bigint, leader_id bigint, leaders bigint")
-    return read_upsert_log(spark, output, ["race_id", "lap"], schema)
+    updates = live_race_leader(_lap_stream(spark, data_dir, max_files_per_trigger))
+    return _run_upsert_query(updates, UpsertLog(output, ["race_id", "lap"], schema), checkpoint)
 
 
 def pit_stops_per_window(stops: DataFrame, width: int = 10) -> DataFrame:
@@ -159,9 +180,9 @@ def run_pit_stops_per_window(spark: SparkSession, data_dir: str, output: str | N
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     output, checkpoint = _locations(spark, "pit_stops_per_window", output, checkpoint)
     stops = read_stream(spark, data_dir, "pit_stops", max_files_per_trigger)
-    _run_upsert_query(pit_stops_per_window(stops), output, checkpoint)
     schema = StructType.fromDDL("race_id bigint, window_start bigint, stops bigint, drivers bigint, total_ms bigint")
-    return read_upsert_log(spark, output, ["race_id", "window_start"], schema)
+    updates = pit_stops_per_window(stops)
+    return _run_upsert_query(updates, UpsertLog(output, ["race_id", "window_start"], schema), checkpoint)
 
 
 def run_lap_stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -201,15 +222,16 @@ def run_results_upsert_stream(spark: SparkSession, data_dir: str, output: str |
     """Upsert every results line into a results table by result id; the later line wins."""
     output, checkpoint = _locations(spark, "results_upsert_stream", output, checkpoint)
     lines = read_stream(spark, data_dir, "results", max_files_per_trigger)
+    # Files may arrive out of name order, so the line's place decides, not its batch.
+    schema = StructType([*_results_schema().fields, StructField("line_order", LINE_ORDER)])
+    log = UpsertLog(output, ["result_id"], schema, "line_order")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_latest_results(batch), output, batch_id)
+        log.write(_latest_results(batch), batch_id)
 
     (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
      .trigger(availableNow=True).start().awaitTermination())
-    # Files may arrive out of name order, so the line's place decides, not its batch.
-    schema = StructType([*_results_schema().fields, StructField("line_order", LINE_ORDER)])
-    return read_upsert_log(spark, output, ["result_id"], schema, "line_order")
+    return log.read(spark).drop("line_order")
 
 
 def run_constructor_points_stream(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -148,6 +148,17 @@ def test_stream_results_independent_of_batching_and_restart(spark, odd, scratch)
     assert sorted(teams.collect()) == sorted(expected.select(*teams.columns).collect())
 
 
+@pytest.mark.parametrize("job, table", [(live.run_live_positions, "lap_times"), (live.run_results_upsert_stream, "results")],
+                         ids=lambda v: getattr(v, "__name__", str(v)))
+def test_stream_tables_are_read_from_the_last_snapshot(spark, odd, scratch, monkeypatch, job, table):
+    monkeypatch.setattr(live, "BATCHES_PER_SNAPSHOT", 2)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    _stage_stream(src, os.path.join(odd, f"{table}.parquet"), 5)
+    split = job(spark, src, out, os.path.join(scratch, "ck"), 1)
+    assert len([name for name in os.listdir(os.path.join(out, "snapshots")) if name != "batch=-1"]) == 2
+    assert_same(split, job(spark, odd).toPandas())
+
+
 def test_lap_streams_in_batches(spark, odd, scratch):
     src = os.path.join(scratch, "src")
     _stage_stream(src, os.path.join(odd, "lap_times.parquet"), 3)
