@@ -50,10 +50,12 @@ def shared_dir(spark: SparkSession) -> str:
     Raises when it is not configured: a job must not silently fall back to a
     folder only one machine can see.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or current
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
+    if not current:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

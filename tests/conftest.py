@@ -16,7 +16,7 @@ def spark():
                                                "spark.sql.ansi.enabled": "true"})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paddock-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-tests-"))
     yield session
 
 
