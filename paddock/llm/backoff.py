@@ -1,18 +1,18 @@
-"""Language-model scores from a weighted backoff automaton.
-
-The model is made of word n-grams. Every word of the training texts has its
-discounted share of all tokens, and what the discounts free is the chance of
-meeting a word never seen. Runs of two and three words that are frequent enough
-become states of an automaton: a state has an arc for each word known to follow
-it, and a failure arc, at a cost, to the state without its first word. One pass
-from left to right over a text carries the state along and adds up the logs of
-the arcs it takes.
-
-No task and no driver ever holds the words of the whole corpus. Texts are cut
-into blocks of a few megabytes. The distinct words of a block are joined with
-the corpus's word counts, and a block's answers come back to it alone. Only the
-automaton is broadcast: it holds words and runs above a share of all tokens, so
-its size has a bound that no corpus exceeds.
+"""Language-model scores from word runs of one to three words, with backoff.
+
+Every word of the training texts has its discounted share of all tokens, and
+what the discounts free is the chance of meeting a word never seen. All runs of
+two and three words count too, however rare their words are. The model is a
+weighted automaton whose states are the runs: an arc for each word known to
+follow a run, and a failure arc, at a cost, to the run without its first word.
+A run met n times keeps n parts of the chance for the words that followed it
+and passes on a fixed number of parts, so the chances after any run add up to
+one.
+
+No task and no driver ever holds the runs of the whole corpus. Texts are cut
+into blocks of a few megabytes. The hashes of a block's distinct runs are dealt
+by their value, so that each task counts one range of them, and a block gets
+back the counts of its own runs alone.
 """
 
 from __future__ import annotations
@@ -30,13 +30,12 @@ from paddock.llm.language import id_remainder
 from paddock.session import shared_dir
 
 LONGEST = 3
-# At most 1 / WORD_SHARE words can be part of runs, and 1 / RUN_SHARE runs of each length are kept.
-WORD_SHARE, RUN_SHARE = 5e-4, 1e-5
-# Distinct runs that a task gathers before it passes them on.
-GATHERED = 2_000_000
-RUN_DISCOUNT = 0.5
-ID_BITS = 20
-TEXT_START, TEXT_END, FIRST_WORD = 1, 2, 3
+# Parts of the chance after a run of one word, of two words, that go to the shorter run.
+PASSED_ON = (20.0, 5.0)
+# Runs that are counted together, which bounds the memory of a task.
+COUNTED_TOGETHER = 4_000_000
+# Hashes of words are odd, all others even.
+TEXT_START, TEXT_END = np.uint64(2), np.uint64(4)
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -51,38 +50,32 @@ class Totals(NamedTuple):
     seen: tuple[int, ...]
 
 
-class Automaton(NamedTuple):
-    """``words``: number of each frequent word. ``arcs``: by state and word, log10 chance and next state.
-    ``fail``: by state, log10 cost and the state it leads to. State 0 is the empty one.
-    ``start``: the state before a text. ``after``: by word, the state it leads to from the empty one."""
+class Runs(NamedTuple):
+    """``found``: sorted hashes of a block's distinct runs. ``places``: for each length, which of them ends at each token,
+    or ``len(found)`` where the text has fewer tokens up to there. ``offsets``: of the texts, each with its start and end."""
 
-    words: dict[bytes, int]
-    arcs: dict[int, tuple[float, int]]
-    fail: list[tuple[float, int]]
-    start: int
-    after: list[int]
+    found: np.ndarray
+    places: list[np.ndarray]
+    offsets: np.ndarray
 
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress whole numbers, first all lowest bytes, then all next ones and so on, which takes less."""
-    return pa.compress(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
-
-
-def _block_spelling(row: dict) -> list[bytes]:
-    return pa.decompress(row["spelled"], row["n_spelled"], "zstd", asbytes=True).split(b"\n") if row["used"] else []
+def _unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, width * size, "zstd", asbytes=True), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 BLOCKS = ("block long, ids array<string>, learn array<boolean>, counts array<int>, spelled binary, n_spelled long, "
-          "used array<int>, tokens binary, n_tokens long")
+          "tokens binary, n_tokens long")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each few megabytes of texts as one row: its distinct words, their training counts, and each text's words."""
+    """Write each few megabytes of texts as one row: its distinct words and each text's words."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for piece in texts.pieces(batch, 1):
@@ -94,21 +87,77 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Frequent words get small numbers, which compress well.
             order = np.argsort(-np.bincount(which, minlength=len(found)), kind="stable")
             which = np.argsort(order)[which]
-            used = np.bincount(which[learn[words.text]], minlength=len(found))
             spelled = b"\n".join([found[i] for i in order.tolist()])
             row = [block, piece.column(0).to_pylist(), learn, words.counts.astype(np.int32), pa.compress(spelled, "zstd", asbytes=True),
-                   len(spelled), used.astype(np.int32), _pack(which), len(which)]
+                   len(spelled), _pack(which.astype(np.int32)), len(which)]
             yield pa.record_batch([pa.array([value]) for value in row], names=[part.split()[0] for part in BLOCKS.split(", ")])
             block += 1
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def block_runs(row: dict) -> Runs:
+    """All runs of one to ``LONGEST`` tokens in a block's texts."""
+    spelled = np.frombuffer(pa.decompress(row["spelled"], row["n_spelled"], "zstd", asbytes=True), np.uint8)
+    words = texts.words(spelled, np.array([0, len(spelled)]))
+    hashes = texts.range_hashes(spelled, words.start, words.end) | np.uint64(1)
+    sizes = np.array(row["counts"], np.int64) + 2
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    line = np.zeros(offsets[-1], np.uint64)
+    line[offsets[:-1]], line[offsets[1:] - 1] = TEXT_START, TEXT_END
+    line[line == 0] = hashes[_unpack(row["tokens"], row["n_tokens"], np.int32)]
+    before = np.arange(len(line)) - np.repeat(offsets[:-1], sizes)
+    run, runs = line, [line]
+    for length in range(1, LONGEST):
+        run = texts.mixed(np.append(np.uint64(0), run[:-1]) * texts.MULTIPLIER + line)
+        runs.append((run & ~np.uint64(1))[before >= length])
+    found, which = np.unique(np.concatenate(runs), return_inverse=True)
+    places, at = [], 0
+    for length, part in enumerate(runs):
+        places.append(np.full(len(line), len(found)))
+        places[-1][before >= length] = which[at:at + len(part)]
+        at += len(part)
+    return Runs(found, places, offsets)
+
+
+DEALT = "part long, block long, size long, runs binary, n binary"
+
+
+def _deal(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """A block's distinct runs with their training counts, in one row for each range of hashes."""
     for batch in batches:
         for row in batch.to_pylist():
-            found = _block_spelling(row)
-            n = len(found)
-            yield pa.record_batch([pa.array([row["block"]] * n, pa.int64()), pa.array(np.arange(n, dtype=np.int32)),
-                                   pa.array(found, pa.binary()), pa.array(row["used"], pa.int64())], names=["block", "at", "word", "n"])
+            found, places, offsets = block_runs(row)
+            learn = np.repeat(np.array(row["learn"], bool), np.diff(offsets))
+            n = sum(np.bincount(place[learn], minlength=len(found) + 1) for place in places)
+            part = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(found)]
+            spans = list(zip(edges, edges[1:]))
+            yield pa.record_batch([pa.array(part[edges[:-1]]), pa.array([row["block"]] * len(spans), pa.int64()), pa.array(np.diff(edges)),
+                                   pa.array([_pack(np.diff(found[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+                                   pa.array([_pack(n[a:b]) for a, b in spans], pa.binary())], names=[part.split()[0] for part in DEALT.split(", ")])
+
+
+COUNTED = "part long, block long, size long, n binary, words array<long>"
+
+
+def _count(dealt: pa.Table) -> pa.Table:
+    """Each block's runs of one range with their counts in all blocks.
+
+    The first row has, of the range's words, how many tokens they are, how many
+    are distinct, and how many were seen once, twice and so on.
+    """
+    sizes, runs, counts = (dealt[name].to_pylist() for name in ("size", "runs", "n"))
+    found, which = np.unique(np.concatenate([np.cumsum(_unpack(packed, size, np.uint64), dtype=np.uint64) for packed, size in zip(runs, sizes)]),
+                             return_inverse=True)
+    total = np.zeros(len(found), np.int64)
+    ends = np.cumsum([0, *sizes]).tolist()
+    spans = list(zip(ends, ends[1:]))
+    for (a, b), packed in zip(spans, counts):
+        # A block has each run once.
+        total[which[a:b]] += _unpack(packed, b - a, np.int64)
+    words = total[(found & np.uint64(1) == 1) & (total > 0)]
+    seen = [int(words.sum()), len(words), *(int((words == k).sum()) for k in range(1, 5))]
+    return pa.table([dealt["part"], dealt["block"], dealt["size"], pa.array([_pack(total[which[a:b]]) for a, b in spans], pa.binary()),
+                     pa.array([seen, *[None] * (len(spans) - 1)], pa.list_(pa.int64()))], names=[part.split()[0] for part in COUNTED.split(", ")])
 
 
 def discounts(seen: tuple[int, ...]) -> np.ndarray:
@@ -132,112 +181,21 @@ def word_log10(counts: np.ndarray, totals: Totals) -> np.ndarray:
     return np.log10(np.where(counts > 0, counts - taken, max(freed, 0.5)) / totals.tokens)
 
 
-def _numbers(row: dict, words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's words by place, their numbers in the automaton (0: none), and the offsets of its texts."""
-    which = _unpack(row["tokens"], row["n_tokens"])
-    return which, np.array([words.get(word, 0) for word in _block_spelling(row)], np.int64), np.concatenate(([0], np.cumsum(row["counts"]))).astype(np.int64)
-
-
-def block_runs(numbers: np.ndarray, offsets: np.ndarray, learn: np.ndarray) -> np.ndarray:
-    """Runs of two to ``LONGEST`` frequent words of the texts to learn from, each packed into one number."""
-    line = np.full(len(numbers) + 2 * len(learn), TEXT_START, np.int64)
-    begin = offsets[:-1] + 2 * np.arange(len(learn))
-    ends = offsets[1:] + 2 * np.arange(len(learn)) + 1
-    line[ends] = TEXT_END
-    inside = np.ones(len(line), bool)
-    inside[begin] = inside[ends] = False
-    line[inside] = numbers
-    line[~np.repeat(learn, np.diff(offsets) + 2)] = 0
-    run, whole, found = line.copy(), line > 0, []
-    for _ in range(LONGEST - 1):
-        run = (run[:-1] << ID_BITS) | line[len(line) - len(run) + 1:]
-        whole = whole[:-1] & (line[len(line) - len(run):] > 0)
-        # A text's start only begins a run.
-        whole &= line[len(line) - len(run):] != TEXT_START
-        found.append(run[whole])
-    return np.concatenate(found)
-
-
-def _count_runs(batches: Iterator[pa.RecordBatch], words: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    runs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            which, numbers, offsets = _numbers(row, words)
-            found, n = np.unique(block_runs(numbers[which] if len(which) else which.astype(np.int64), offsets, np.array(row["learn"], bool)), return_counts=True)
-            runs, at = np.unique(np.concatenate((runs, found)), return_inverse=True)
-            counts = np.bincount(at, np.concatenate((counts, n)), len(runs)).astype(np.int64)
-            if len(runs) > GATHERED:
-                yield pa.record_batch([pa.array(runs), pa.array(counts)], names=["run", "n"])
-                runs, counts = runs[:0], counts[:0]
-    yield pa.record_batch([pa.array(runs), pa.array(counts)], names=["run", "n"])
-
-
-def build_automaton(words: list[tuple[bytes, int]], runs: dict[int, int], totals: Totals) -> Automaton:
-    """Give each run's last word its discounted share after the others, and the rest to the shorter state.
-
-    A failure arc's cost makes the chances of all words after a state add up to one.
-    """
-    numbers = {word: i + FIRST_WORD for i, (word, _) in enumerate(words)}
-    alone = dict(zip(numbers.values(), 10 ** word_log10(np.array([n for _, n in words], float), totals)))
-    alone[TEXT_END] = end_chance(totals)
-    total = {(i + FIRST_WORD,): n for i, (_, n) in enumerate(words)} | {(TEXT_START,): totals.texts}
-    mask = (1 << ID_BITS) - 1
-    follows: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-    for run, n in runs.items():
-        parts = tuple(part for shift in range(LONGEST - 1, -1, -1) if (part := (run >> (shift * ID_BITS)) & mask))
-        total[parts] = n
-        follows.setdefault(parts[:-1], []).append((parts[-1], n))
-    order = sorted((state for state in follows if state in total), key=lambda state: (len(state), state))
-    states = {(): 0} | {state: i + 1 for i, state in enumerate(order)}
-
-    def suffix(state: tuple[int, ...]) -> int:
-        while state not in states:
-            state = state[1:]
-        return states[state]
-
-    arcs: dict[int, tuple[float, int]] = {}
-    fail = [(0.0, 0)]
-
-    def chance(state: int, word: int) -> float:
-        weight = 1.0
-        while state:
-            if arc := arcs.get(state << ID_BITS | word):
-                return weight * 10 ** arc[0]
-            weight, state = weight * 10 ** fail[state][0], fail[state][1]
-        return weight * alone[word]
-
-    for state in order:
-        i, shorter = states[state], suffix(state[1:])
-        own = {word: (n - RUN_DISCOUNT) / total[state] for word, n in follows[state]}
-        below = sum(chance(shorter, word) for word in own)
-        for word, share in own.items():
-            arcs[i << ID_BITS | word] = float(np.log10(share)), suffix((*state, word)[-(LONGEST - 1):])
-        fail.append((float(np.log10(max(1 - sum(own.values()), 1e-9) / max(1 - below, 1e-9))), shorter))
-    after = [suffix((number,)) for number in range(FIRST_WORD + len(words))]
-    return Automaton(numbers, arcs, fail, suffix((TEXT_START,)), after)
-
-
 def end_chance(totals: Totals) -> float:
     return totals.texts / totals.tokens if totals.tokens else 1.0
 
 
-def walk(automaton: Automaton, numbers: list[int], alone: list[float], end: float) -> float:
-    """Log10 chance of one text: its words' numbers, and what each costs after the empty state."""
-    _, arcs, fail, state, alone_states = automaton
-    total = 0.0
-    for number, own in zip([*numbers, TEXT_END], [*alone, end]):
-        while state:
-            arc = arcs.get(state << ID_BITS | number)
-            if arc:
-                total += arc[0]
-                state = arc[1]
-                break
-            cost, state = fail[state]
-            total += cost
-        else:
-            total += own
-            state = alone_states[number]
-    return total
+def chances(counts: list[np.ndarray], alone: np.ndarray) -> np.ndarray:
+    """The chance of each token after those before it.
+
+    ``counts`` has, for each length, the training count of the run that ends at
+    each token, and ``alone`` the token's chance on its own. The first token of
+    a text is its start, whose chance means nothing.
+    """
+    chance = alone
+    for shorter, longer, passed_on in zip(counts, counts[1:], PASSED_ON):
+        chance = (longer + passed_on * chance) / (np.append(0, shorter[:-1]) + passed_on)
+    return chance
 
 
 SCORED = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -258,35 +216,32 @@ def score(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text"
     shared_dir(spark)
     source = docs.select(F.col(id).cast("string").alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = source.mapInArrow(_blocks, BLOCKS).checkpoint(eager=True)
-    used = blocks.select("block", "spelled", "n_spelled", "used").mapInArrow(_block_words, "block long, at int, word binary, n long")
-    words = used.groupBy("word").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-
-    tokens, distinct, *seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), *[F.count_if(F.col("n") > 0)],
-                                        *[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()
-    ends = blocks.agg(F.coalesce(F.sum(F.size(F.filter("learn", lambda x: x))), F.lit(0))).first()[0]
+    size, ends = blocks.agg(F.coalesce(F.sum(F.col("n_tokens") + 2 * F.size("ids")), F.lit(0)),
+                            F.coalesce(F.sum(F.size(F.filter("learn", lambda x: x))), F.lit(0))).first()
+    parts = -(-LONGEST * size // COUNTED_TOGETHER) or 1
+    counted = (blocks.drop("ids").mapInArrow(lambda batches: _deal(batches, parts), DEALT)
+               .groupBy("part").applyInArrow(_count, COUNTED).checkpoint(eager=True))
+    tokens, distinct, *seen = counted.where(F.col("words").isNotNull()).agg(*[F.coalesce(F.sum(F.col("words")[k]), F.lit(0)) for k in range(6)]).first()
     totals = Totals(tokens + ends, distinct + (ends > 0), ends, tuple(seen))
-    frequent = words.where((F.col("n") > 0) & (F.col("n") >= WORD_SHARE * totals.tokens)).toArrow()
-    frequent = sorted(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
-    numbered = spark.sparkContext.broadcast({word: i + FIRST_WORD for i, (word, _) in enumerate(frequent)})
-    runs = (blocks.select("learn", "counts", "spelled", "n_spelled", "used", "tokens", "n_tokens")
-            .mapInArrow(lambda batches: _count_runs(batches, numbered.value), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= max(2.0, RUN_SHARE * totals.tokens)).toArrow())
-    automaton = spark.sparkContext.broadcast(build_automaton(frequent, dict(zip(runs["run"].to_pylist(), runs["n"].to_pylist())), totals))
-    answers = used.select("block", "at", "word").join(words, "word").select("block", "at", "n")
-
-    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row, n = block.to_pylist()[0], np.zeros(answers.num_rows)
-        n[answers["at"].to_numpy()] = answers["n"].to_numpy()
-        which, numbers, offsets = _numbers(row, automaton.value.words)
-        rare, alone, end = np.log10(totals.tokens + totals.distinct + 1), word_log10(n, totals), float(np.log10(end_chance(totals) or 1))
-        base = texts.sums((np.log10(n + 1) - rare)[which], offsets) + np.log10(totals.texts + 1) - rare
-        known = texts.sums((n > 0)[which], offsets) + (totals.texts > 0)
-        line, costs = numbers[which].tolist(), alone[which].tolist()
-        scores = [walk(automaton.value, line[a:b], costs[a:b], end) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
-        columns = [np.diff(offsets) + 1, known, np.full(len(known), totals.tokens, np.int64), base, np.array(scores, float)]
+
+    def add_up(block: pa.Table, counted: pa.Table) -> pa.Table:
+        row, answers = block.to_pylist()[0], counted.sort_by("part").to_pylist()
+        _, places, offsets = block_runs(row)
+        n = np.concatenate([*(_unpack(answer["n"], answer["size"], np.int64) for answer in answers), [0]])
+        counts = [n[place] for place in places]
+        # Only what lies between a text's start and its end is a word.
+        inside = np.ones(len(counts[0]), bool)
+        inside[offsets[:-1]] = inside[offsets[1:] - 1] = False
+        alone = np.where(inside, 10 ** word_log10(counts[0], totals), end_chance(totals) or 1)
+        costs = np.log10(chances(counts, alone))
+        costs[offsets[:-1]] = 0
+        rare = np.log10(totals.tokens + totals.distinct + 1)
+        base = texts.sums(np.where(inside, np.log10(counts[0] + 1) - rare, 0), offsets) + np.log10(totals.texts + 1) - rare
+        known = texts.sums(inside & (counts[0] > 0), offsets) + (totals.texts > 0)
+        columns = [np.diff(offsets) - 1, known, np.full(len(known), totals.tokens, np.int64), base, texts.sums(costs, offsets)]
         return pa.table([pa.array(row["ids"], pa.string()), *map(pa.array, columns)], names=["id", *(part.split()[0] for part in SCORED.split(", "))])
 
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, f"id string, {SCORED}")
+    scored = blocks.groupBy("block").cogroup(counted.drop("words").groupBy("block")).applyInArrow(add_up, f"id string, {SCORED}")
     return scored.withColumn("id", F.col("id").cast(docs.schema[id].dataType)).withColumnRenamed("id", id)
 
 

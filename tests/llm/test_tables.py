@@ -2,7 +2,9 @@
 
 import os
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,33 @@ def test_benchmark_items_are_found_and_others_not(spark, docs):
     assert contamination.find_items(docs, items.where("false")).count() == 0
 
 
+def test_runs_of_rare_words_count(spark, monkeypatch):
+    # Made-up texts: no word but "the" is more than a few of 20,000, and the phrase is met in different blocks.
+    filler = [" ".join(f"w{i * 50 + k}" for k in range(50)) for i in range(400)]
+    phrase = "Quartz lantern beside seven herons"
+    texts = [*filler[:200], f"the {phrase} slept", *filler[200:], f"under the {phrase}", phrase, " ".join(reversed(phrase.split())), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    learn = F.col("doc_id") < 402
+    monkeypatch.setattr(backoff, "COUNTED_TOGETHER", 5000)
+    got = {r["doc_id"]: r for r in backoff.score(docs, learn).collect()}
+    assert got[402]["base_score"] == pytest.approx(got[403]["base_score"])
+    assert got[402]["score"] > got[403]["score"] + 3
+
+    lines = [["<", *(text or "").lower().split(), ">"] for text in texts]
+    seen = Counter(tuple(line[i:i + n]) for line in lines[:402] for n in (1, 2, 3) for i in range(len(line) - n + 1))
+    counts = [n for (word, *more), n in seen.items() if not more and word not in "<>"]
+    totals = backoff.Totals(sum(counts) + 402, len(counts) + 1, 402, tuple(counts.count(k) for k in range(1, 5)))
+    for i, line in enumerate(lines):
+        total = 0.0
+        for at in range(1, len(line)):
+            chance = 402 / totals.tokens if line[at] == ">" else 10 ** backoff.word_log10(np.array([seen[line[at],]]), totals)[0]
+            for n, passed_on in zip((1, 2), backoff.PASSED_ON):
+                if at >= n:
+                    chance = (seen[tuple(line[at - n:at + 1])] + passed_on * chance) / (seen[tuple(line[at - n:at])] + passed_on)
+            total += np.log10(chance)
+        assert got[i]["score"] == pytest.approx(total) and got[i]["train_tokens"] == totals.tokens
+
+
 def test_pseudonyms_keep_format_links_and_checks(spark):
     # Made-up personal data.
     values = ["+1 (499) 555-6503", "4041894974608795", "4041 8949 7460 8795", "ann.92@mail2.example.com", "10.23.45.67", "1984-02-29", "078-05-1120"]

@@ -91,22 +91,24 @@ def test_main_text_of_pages(html, text):
     assert pages.main_text(html) == text
 
 
-def test_chances_after_every_state_add_up_to_one():
-    words, runs = [(b"a", 50), (b"b", 30)], {}
-    pack = lambda *parts: sum(part << (backoff.ID_BITS * k) for k, part in enumerate(reversed(parts)))
-    runs[pack(3, 4)], runs[pack(4, 3)], runs[pack(3, 4, 3)], runs[pack(1, 3)] = 20, 10, 8, 5
-    totals = backoff.Totals(100, 13, 10, (4, 3, 2, 1))
-    automaton = backoff.build_automaton(words, runs, totals)
-    alone = {3: 10 ** backoff.word_log10(np.array([50.0]), totals)[0], 4: 10 ** backoff.word_log10(np.array([30.0]), totals)[0], 2: 0.1}
-    alone[0] = 1 - sum(alone.values())
-    for state in range(len(automaton.fail)):
-        total = 0.0
-        for word, own in alone.items():
-            at, chance = state, 1.0
-            while at and not (arc := automaton.arcs.get(at << backoff.ID_BITS | word)):
-                chance, at = chance * 10 ** automaton.fail[at][0], automaton.fail[at][1]
-            total += chance * (10 ** arc[0] if at else own)
-        assert total == pytest.approx(1)
+def test_chances_after_every_run_add_up_to_one():
+    lines = [["<", *text.split(), ">"] for text in ("a b a c", "a b a b", "b a b", "c d", "e", "", "a b b f a a")]
+    seen = Counter(tuple(line[i:i + n]) for line in lines for n in (1, 2, 3) for i in range(len(line) - n + 1))
+    words = [word for (word, *more) in seen if not more and word not in "<>"]
+    tokens = sum(seen[word,] for word in [*words, ">"])
+    totals = backoff.Totals(tokens, len(words) + 1, len(lines), tuple(sum(seen[word,] == k for word in words) for k in range(1, 5)))
+    alone = {word: 10 ** backoff.word_log10(np.array([seen[word,]]), totals)[0] for word in [*words, "never seen"]} | {">": backoff.end_chance(totals)}
+    assert sum(alone.values()) == pytest.approx(1)
+    for first in ["<", *alone]:
+        for second in alone:
+            if ">" in (first, second):
+                continue
+            total = 0.0
+            for word, own in alone.items():
+                line = (first, second, word)
+                counts = [np.array([seen[line[i - n:i + 1]] if i >= n else 0 for i in range(3)]) for n in range(3)]
+                total += backoff.chances(counts, np.array([1, 1, own]))[-1]
+            assert total == pytest.approx(1)
 
 
 def test_bands_reach_the_recall():
