@@ -8,8 +8,9 @@ up every block and its neighbours finds all of them. Candidates are then
 compared word run by word run.
 
 Items of about equal length share a window a little shorter than they are.
-Each item has the fingerprints of all places where the window fits in it, so
-documents need fewer windows: some of them still lies inside every passage.
+Each item has the fingerprints of all places where the window fits in it, and
+documents have a window at every word. So an edited passage is found by any of
+its windows that the edits changed little.
 """
 
 from __future__ import annotations
@@ -28,14 +29,15 @@ RADIUS, BLOCKS, BLOCK_BITS = 7, 4, 16
 ITEMS_AT_ONCE = 10_000
 # Texts are searched in pieces of this size, as windows take 64 counters for each word.
 SEARCHED_BYTES = 1 << 20
+# Windows that are looked up together, which bounds the candidates held at a time.
+WINDOWS_AT_ONCE = 1 << 14
 
 
 class Windows(NamedTuple):
-    """Fingerprints of one window size: of which item and from which word on. ``step``: words between document windows.
+    """Fingerprints of one window size: of which item and from which word on.
     ``tables``: for each block, where the fingerprints of each value start in ``listed``."""
 
     size: int
-    step: int
     prints: np.ndarray
     item: np.ndarray
     shift: np.ndarray
@@ -101,7 +103,7 @@ def build_index(items: list[tuple[object, str]], width: int = WIDTH) -> Index:
         item = np.repeat(group, room)
         shift = np.arange(len(item)) - np.repeat(np.cumsum(room) - room, room)
         prints = fingerprints(sums, words.offsets[item] + shift, size)
-        windows.append(Windows(size, int(room.min()), prints, item, shift, [_table(values) for values in _blocks(prints)]))
+        windows.append(Windows(size, prints, item, shift, [_table(values) for values in _blocks(prints)]))
     return Index([id for id, _ in items], [np.sort(runs[a:b]) for a, b in zip(at, at[1:])], lengths, windows)
 
 
@@ -132,14 +134,16 @@ def search(column: pa.Array, index: Index, width: int, threshold: float) -> dict
     hashes = texts.range_hashes(data, words.start, words.end)
     sums, owner, best = bit_sums(hashes), words.text, {}
     for window in index.windows:
-        start = np.arange(0, len(hashes) - window.size + 1, window.step)
+        start = np.arange(0, len(hashes) - window.size + 1)
         start = start[owner[start] == owner[start + window.size - 1]] if len(start) else start
-        if not len(start):
-            continue
-        at, which = _near(window, fingerprints(sums, start, window.size))
-        text, item = owner[start[at]], window.item[which]
-        begin = np.maximum(start[at] - window.shift[which], words.offsets[text])
-        for text, item, begin in np.unique(np.stack((text, item, begin), axis=1), axis=0).tolist():
+        passages = [np.zeros((0, 3), np.int64)]
+        for first in range(0, len(start), WINDOWS_AT_ONCE):
+            some = start[first:first + WINDOWS_AT_ONCE]
+            at, which = _near(window, fingerprints(sums, some, window.size))
+            text, item = owner[some[at]], window.item[which]
+            begin = np.maximum(some[at] - window.shift[which], words.offsets[text])
+            passages.append(np.unique(np.stack((text, item, begin), axis=1), axis=0))
+        for text, item, begin in np.unique(np.concatenate(passages), axis=0).tolist():
             end = min(begin + int(index.lengths[item]), int(words.offsets[text + 1]))
             runs = texts.shingles(hashes[begin:end], np.array([0, end - begin]), width)[0]
             found = similarity(runs, index.runs[item])

@@ -122,6 +122,25 @@ def test_fingerprint_tables_find_all_within_the_radius():
     items = random.integers(0, 2**63, 50, dtype=np.uint64)
     flips = np.array([sum(1 << int(b) for b in random.choice(64, random.integers(0, 12), replace=False)) for _ in range(400)], np.uint64)
     near = items[random.integers(0, 50, 400)] ^ flips
-    window = contamination.Windows(1, 1, items, np.arange(50), np.zeros(50, int), [contamination._table(v) for v in contamination._blocks(items)])
+    window = contamination.Windows(1, items, np.arange(50), np.zeros(50, int), [contamination._table(v) for v in contamination._blocks(items)])
     got = set(zip(*(part.tolist() for part in contamination._near(window, near))))
     assert got == {(i, j) for i in range(400) for j in range(50) if bin(int(near[i] ^ items[j])).count("1") <= contamination.RADIUS}
+
+
+def test_passages_with_a_changed_word_are_found():
+    # Made-up items and passages: each has one word replaced and lies at some place of a longer text.
+    random = np.random.default_rng(5)
+    some = lambda n: [f"w{k}" for k in random.integers(0, 5000, n)]
+    items = [some(n) for n in random.integers(40, 70, 60)]
+    index = contamination.build_index([(i, " ".join(item)) for i, item in enumerate(items)])
+    runs = lambda line: Counter(tuple(line[k:k + 5]) for k in range(len(line) - 4))
+    passages, wanted = [], set()
+    for i, item in enumerate(items * 20):
+        edited = list(item)
+        edited[random.integers(len(item))] = "changed"
+        a, b = runs(item), runs(edited)
+        if (a & b).total() >= 0.8 * (a | b).total():
+            wanted.add((len(passages), i % len(items)))
+        passages.append(" ".join([*some(random.integers(0, 30)), *edited, *some(20)]))
+    found = contamination.search(arrow(passages), index, contamination.WIDTH, contamination.THRESHOLD)
+    assert len(wanted) > 500 and wanted <= set(found)
