@@ -134,10 +134,11 @@ def _verify(batches: Iterator[pa.RecordBatch], width: int, threshold: float) ->
         runs, at = texts.shingles(texts.range_hashes(data, words.start, words.end), words.offsets, width)
         edges = _group_edges(group)
         keys, copies, out = group["key"].to_numpy(), group["copies"].to_numpy(), []
-        side, bucket = group["side"].to_numpy(), group["bucket"].to_numpy()
+        side, bucket, low, high = (group[name].to_numpy() for name in ("side", "bucket", "low", "high"))
         buckets = group["buckets"].to_pylist()
         for a, b in zip(edges, edges[1:]):
-            if b - a < 2 or side[a] == 1:
+            # Two blocks are only compared across, so there is nothing to do if one is empty.
+            if b - a < 2 or (low[a] != high[a] and side[a] == side[b - 1]):
                 continue
             sets = [np.unique(runs[at[i]:at[i + 1]]) for i in range(a, b)]
             pairs = compare(sets, [np.array(buckets[i], np.int64) for i in range(a, b)], int(bucket[a]), side[a:b], threshold)

@@ -69,6 +69,13 @@ def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     assert got == wanted
 
 
+def test_empty_blocks_add_no_links(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_BYTES", 600)
+    texts = [" ".join(f"w{pair}x{k}" for k in range(100)) + end for pair in range(16) for end in ("", " more")]
+    got = similarity.join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in got} == {i: (i - i % 2, 1) for i in range(32)}
+
+
 def test_benchmark_items_are_found_and_others_not(spark, docs):
     items = spark.createDataFrame([("a", " ".join(PROSE.split()[3:20])), ("b", "words that no document has in it at all, ever"), ("c", None), ("d", "")],
                                   "item_id string, text string")
