@@ -26,7 +26,7 @@ _DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![/.-]?\d)"
 _SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)"
 _CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![-]?\d)"
-_SECRET = r"""(?<=(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_+/-]{12,}+"""
+_SECRET = r"""(?<=(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_+/-]{12,}+"""
 # A secret comes first: its letters and digits may look like something else.
 PERSONAL = "|".join((_SECRET, _EMAIL, _ADDRESS, _DATE, _SOCIAL, _PHONE, _CARD))
 

@@ -127,6 +127,12 @@ def test_pseudonyms_keep_format_links_and_checks(spark):
     assert got[-2:] == ["no 4041894974608796 or 2023-02-30", None]
 
 
+def test_names_of_secrets_count_in_any_case(spark):
+    # Made-up secrets.
+    rows = spark.createDataFrame([('TOKEN = "9233A8EC55D1B07F"',), ("API_KEY=9233A8EC55D1B07F",), ("Password: 9233A8EC55D1B07F",)], "text string")
+    assert not [r["text"] for r in pseudonyms.pseudonymize_column(rows, "k").collect() if "9233A8EC55D1B07F" in r["text"]]
+
+
 def test_permutations_are_one_to_one(spark):
     key = F.lit("k")
     codes = spark.range(1000).select(pseudonyms.permute_text(F.lpad(F.col("id").cast("string"), 3, "0"), key, "x").alias("p"))
