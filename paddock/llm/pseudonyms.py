@@ -25,7 +25,9 @@ _ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
 _DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![/.-]?\d)"
 _SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)"
-_CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![-]?\d)"
+# Only the usual groups of digits, so that a number after the card is not drawn in.
+_CARD = (r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![./-]?\d))?|\d{4}[ -]\d{6}[ -]\d{4,5}"
+         r"|\d{4}[ -]\d{4}[ -]\d{5}|\d{6}[ -]\d{13})(?!-?\d)")
 _SECRET = r"""(?<=(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_+/-]{12,}+"""
 # A secret comes first: its letters and digits may look like something else.
 PERSONAL = "|".join((_SECRET, _EMAIL, _ADDRESS, _DATE, _SOCIAL, _PHONE, _CARD))
@@ -85,11 +87,14 @@ def _is_card(digits: Column) -> Column:
 
 
 def _card(value: Column, digits: Column, key: Column) -> Column:
-    body = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card", (DIGITS,))
+    # Three digits after four groups of four are a security code if the card is valid without them.
+    first = F.substring(digits, 1, 16)
+    own = F.when(value.rlike("^[0-9]{4}[ -]") & (F.length(digits) == 19) & _is_card(first), first).otherwise(digits)
+    body = permute_text(F.substring(own, F.lit(1), F.length(own) - 1), key, "card", (DIGITS,))
     # The one-element array has the body worked out once for all ten check digits.
     new = F.transform(F.array(body), lambda body: F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(9)), lambda last: F.concat(body, last.cast("string"))), _is_card)[0])[0]
-    return F.when(_is_card(digits), _refill(value, new)).otherwise(value)
+    return F.when(_is_card(own), _refill(value, F.concat(new, F.substring(digits, F.length(own) + 1, F.length(digits))))).otherwise(value)
 
 
 def _address(value: Column, key: Column) -> Column:

@@ -133,6 +133,16 @@ def test_names_of_secrets_count_in_any_case(spark):
     assert not [r["text"] for r in pseudonyms.pseudonymize_column(rows, "k").collect() if "9233A8EC55D1B07F" in r["text"]]
 
 
+def test_numbers_after_a_card_are_not_drawn_in(spark):
+    # Made-up card and what may follow it.
+    card, after = "4041 8949 7460 8795", ["12/27", "123", "10.23.45.67", "192.168.1.10", "7"]
+    rows = spark.createDataFrame([(f"{number} {text}",) for number in (card, card.replace(" ", "")) for text in after], "text string")
+    got = [r["text"] for r in pseudonyms.pseudonymize_column(rows, "k").collect()]
+    assert len({text[:19] for text in got[:5]}) == len({text[:16] for text in got[5:]}) == 1
+    assert got[0][:19] != card and got[0][:19].replace(" ", "") == got[5][:16]
+    assert [text[20:] for text in got[:2]] == after[:2] and not any(text.endswith(address) for text in got for address in after[2:4])
+
+
 def test_permutations_are_one_to_one(spark):
     key = F.lit("k")
     codes = spark.range(1000).select(pseudonyms.permute_text(F.lpad(F.col("id").cast("string"), 3, "0"), key, "x").alias("p"))
