@@ -23,8 +23,8 @@ from paddock.llm import texts
 FEATURES = 1 << 16
 LONGEST = 4
 # A few thousand texts of each language settle the frequencies of character
-# n-grams, so training reads about this many labelled rows of a larger corpus.
-TRAINING_ROWS = 20_000
+# n-grams, so training reads about this many rows of each; rarer languages are read whole.
+TRAINING_ROWS = 5_000
 UNKNOWN = "und"
 
 
@@ -65,15 +65,16 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> Model:
-    """Learn from about ``rows`` of the texts whose language is known, chosen by their hash.
+    """Learn from about ``rows`` texts of each known language, chosen by their hash, and from how many there are.
 
     Null texts and null languages are left out. Without any labelled text the
     model has no languages.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    total = labelled.count()
-    share = min(1.0, rows / total) if total else 1.0
-    chosen = labelled.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    shares = docs.sparkSession.createDataFrame([(name, min(1.0, rows / n)) for name, n in sizes.items()], "lang string, share double")
+    chosen = (labelled.join(F.broadcast(shares), "lang")
+              .where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 40)) < F.col("share") * (1 << 40)).select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -92,17 +93,17 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRA
                                   names=["lang", "feature", "n"])
 
     counted = chosen.mapInArrow(count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
-    return _model(counted.toArrow())
+    return _model(counted.toArrow(), sizes)
 
 
-def _model(counted: pa.Table) -> Model:
-    """The last feature number holds the number of texts."""
+def _model(counted: pa.Table, sizes: dict[str, int]) -> Model:
+    """``sizes``: how many texts each language has in all."""
     languages = sorted(set(counted["lang"].to_pylist()))
     counts = np.zeros((FEATURES + 1, len(languages)))
     column = np.searchsorted(np.array(languages, dtype=object), np.array(counted["lang"].to_pylist(), dtype=object)) if languages else []
     counts[counted["feature"].to_numpy(), column] = counted["n"].to_numpy()
     smoothed = counts[:FEATURES] + 0.5
-    prior = counts[FEATURES] + 1
+    prior = np.array([sizes[name] + 1 for name in languages], float)
     return Model(languages, np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32), np.log(prior / prior.sum()))
 
 

@@ -151,6 +151,13 @@ def test_permutations_are_one_to_one(spark):
     assert days.agg(F.count_distinct("p"), F.min("p"), F.max("p")).first()[:] == (73049, 0, 73048)
 
 
+def test_rare_languages_are_learned_whole(spark):
+    rows = [(f"the house number {i} is old", "en") for i in range(3000)] + [("das haus ist alt", "de"), ("der hund ist klein", "de")]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), rows=20)
+    assert model.languages == ["de", "en"]
+    assert np.exp(model.prior) == pytest.approx([3 / 3004, 3001 / 3004])
+
+
 def test_models_hold_out_of_sample(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     named = language.identify_documents(spark, sf001).where("held_out").join(docs, "doc_id")
