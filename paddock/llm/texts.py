@@ -180,3 +180,26 @@ def distinct(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list
     which[order] = np.cumsum(fresh) - 1
     first, raw = order[fresh], data.tobytes()
     return [raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())], which
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers, first all lowest bytes, then all next ones and so on, which takes less."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, width * size, "zstd", asbytes=True), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def to_ipc(rows: pa.RecordBatch) -> bytes:
+    """Rows as one compressed binary value."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def from_ipc(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
