@@ -26,6 +26,8 @@ LEFT = 0.001
 THRESHOLD = 0.5
 # Links of one host that go to a task together; a host with more is dealt to several.
 LINKS_AT_ONCE = 10_000
+# Steps between two checkpoints.
+STEPS_AT_ONCE = 5
 
 ADDRESS = r"^(?s).*?://([^/?#]*)([^?#]*)"
 # What an attribute links to, if it names a host.
@@ -106,14 +108,16 @@ def propagate(seeds: DataFrame, links: DataFrame, passed_on: float = PASSED_ON,
              .repartition("kind", "host", "part").checkpoint(eager=True))
     started = seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trust").cast("double"), F.lit("distrust"), F.col("distrust").cast("double")))
                            .alias("kind", "amount")).where("amount > 0")
-    now = started.join(leaving.select("kind", "host", "parts"), ["kind", "host"], "left").checkpoint(eager=True)
-    reached = now
-    for _ in range(math.ceil(math.log(left) / math.log(passed_on))):
-        sent = now.where("parts > 0").select("kind", "host", "amount", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        now = (sent.join(steps, ["kind", "host", "part"]).groupBy("kind", F.col("target").alias("host"))
-               .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"), F.max("next_parts").alias("parts")).checkpoint(eager=True))
-        reached = reached.unionByName(now)
-    return reached.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("amount")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")])
+    started = started.join(leaving.select("kind", "host", "parts"), ["kind", "host"], "left").checkpoint(eager=True)
+    amounts = started
+    for step in range(1, math.ceil(math.log(left) / math.log(passed_on)) + 1):
+        sent = amounts.where("parts > 0").select("kind", "host", "amount", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        passed = (sent.join(steps, ["kind", "host", "part"])
+                  .select("kind", F.col("target").alias("host"), (F.col("amount") * F.col("share")).alias("amount"), F.col("next_parts").alias("parts")))
+        amounts = passed.unionByName(started).groupBy("kind", "host").agg(F.sum("amount").alias("amount"), F.max("parts").alias("parts"))
+        if step % STEPS_AT_ONCE == 0:
+            amounts = amounts.checkpoint(eager=True)
+    return amounts.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("amount")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")])
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], id: str = "page_id", url: str = "url", html: str = "html", threshold: float = THRESHOLD) -> DataFrame:

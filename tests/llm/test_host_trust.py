@@ -22,7 +22,7 @@ WEB = [
     ("https://shady.net/", link("http://bad.com/1", "http://friend.net")), ("https://mixed.net/?q=://bad.com/", link("http://bad.com/1", "http://friend.net/2")),
     ("http://BAD.com/evil/1?fine", None), ("http://bad.com/fine/2", ""), ("http://www.bad.com", link("http://other.bad.com/")), ("http://friend.net/a#b", "<a href='"),
     ("http://lonely.info/x", link("http://lonely.info/y")), ("ftp://com/x/1", None), ("no address", link("http://bad.com")), ("", None), (None, None), ("http://shady.net/a", None),
-    ("http://bad.com/evil/2", None),
+    *[(f"http://bad.com/evil/{i}", None) for i in range(5)],
 ]
 
 
@@ -39,7 +39,7 @@ def test_rules_and_addresses(spark):
         assert (by_id[i]["host"], by_id[i]["path"], by_id[i]["rule"]) == (host, path, rule and rule.where)
         assert rule is None or by_id[i]["verdict"] == rule.verdict
     verdicts = {r["host"]: r["verdict"] for r in got if r["rule"] is None}
-    assert verdicts == {"shady.net": "block", "mixed.net": "allow", "www.bad.com": "block", "friend.net": "allow", "lonely.info": "allow", "": "allow"}
+    assert verdicts == {"shady.net": "block", "mixed.net": "block", "www.bad.com": "block", "friend.net": "allow", "lonely.info": "allow", "": "allow"}
     assert host_trust.judge(spark.createDataFrame([], SCHEMA), RULES).collect() == []
 
 
