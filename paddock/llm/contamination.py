@@ -30,18 +30,18 @@ ITEMS_AT_ONCE = 10_000
 # Texts are searched in pieces of this size, as windows take 64 counters for each word.
 SEARCHED_BYTES = 1 << 20
 # Windows that are looked up together, which bounds the candidates held at a time.
-WINDOWS_AT_ONCE = 1 << 14
+WINDOWS_AT_ONCE = 1 << 13
 
 
 class Windows(NamedTuple):
     """Fingerprints of one window size: of which item and from which word on.
-    ``tables``: for each block, where the fingerprints of each value start in ``listed``."""
+    ``tables``: for each block, whether a value has fingerprints, and where they start in a list of them."""
 
     size: int
     prints: np.ndarray
     item: np.ndarray
     shift: np.ndarray
-    tables: list[tuple[np.ndarray, np.ndarray]]
+    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 class Index(NamedTuple):
@@ -53,16 +53,19 @@ class Index(NamedTuple):
     windows: list[Windows]
 
 
-def fingerprints(sums: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
-    """SimHashes of the windows that start at the given words, from running sums of the words' bits."""
-    ones = sums[start + size] - sums[start]
-    return np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
+def fingerprints(before: np.ndarray, after: np.ndarray, size: int) -> np.ndarray:
+    """SimHashes of windows of ``size`` words, from the running sums of bits before and after each."""
+    return np.packbits(after - before > size // 2, axis=1).view(np.uint64).ravel()
 
 
 def bit_sums(hashes: np.ndarray) -> np.ndarray:
     """How often each of 64 bits is set in the words before each word; differences are right modulo 2**16."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    return np.concatenate((np.zeros((1, 64), np.uint16), np.cumsum(bits, axis=0, dtype=np.uint16)))
+    sums = np.zeros((64, len(hashes) + 1), np.uint16)
+    # Summed bit by bit, along memory, which is several times as fast as word by word.
+    for k, part in enumerate(np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T)):
+        for bit in range(8):
+            np.cumsum(part >> np.uint8(7 - bit) & np.uint8(1), dtype=np.uint16, out=sums[8 * k + bit, 1:])
+    return np.ascontiguousarray(sums.T)
 
 
 def _window_size(length: int) -> int:
@@ -74,15 +77,16 @@ def _window_size(length: int) -> int:
 
 
 def _blocks(prints: np.ndarray) -> np.ndarray:
-    return np.stack([(prints >> np.uint64(BLOCK_BITS * k)) & np.uint64((1 << BLOCK_BITS) - 1) for k in range(BLOCKS)]).astype(np.int64)
+    return prints.view(np.uint16).reshape(-1, BLOCKS).T
 
 
-def _table(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _table(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each block value, the fingerprints whose block differs from it in one bit or none."""
-    near = np.concatenate([values, *(values ^ (1 << bit) for bit in range(BLOCK_BITS))])
+    near = np.concatenate([values, *(values ^ np.uint16(1 << bit) for bit in range(BLOCK_BITS))])
     listed = np.tile(np.arange(len(values)), BLOCK_BITS + 1)
     order = np.argsort(near, kind="stable")
-    return np.searchsorted(near[order], np.arange((1 << BLOCK_BITS) + 1)), listed[order]
+    first = np.searchsorted(near[order].astype(np.int64), np.arange((1 << BLOCK_BITS) + 1))
+    return np.diff(first) > 0, first, listed[order]
 
 
 def build_index(items: list[tuple[object, str]], width: int = WIDTH) -> Index:
@@ -102,7 +106,8 @@ def build_index(items: list[tuple[object, str]], width: int = WIDTH) -> Index:
         room = lengths[group] - size + 1
         item = np.repeat(group, room)
         shift = np.arange(len(item)) - np.repeat(np.cumsum(room) - room, room)
-        prints = fingerprints(sums, words.offsets[item] + shift, size)
+        begin = words.offsets[item] + shift
+        prints = fingerprints(sums[begin], sums[begin + size], size)
         windows.append(Windows(size, prints, item, shift, [_table(values) for values in _blocks(prints)]))
     return Index([id for id, _ in items], [np.sort(runs[a:b]) for a, b in zip(at, at[1:])], lengths, windows)
 
@@ -110,10 +115,12 @@ def build_index(items: list[tuple[object, str]], width: int = WIDTH) -> Index:
 def _near(window: Windows, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a document window and an item fingerprint within the radius."""
     found = []
-    for values, (first, listed) in zip(_blocks(prints), window.tables):
-        counts = first[values + 1] - first[values]
-        left = np.repeat(np.arange(len(prints)), counts)
-        right = listed[np.arange(len(left)) + np.repeat(first[values] - np.cumsum(counts) + counts, counts)]
+    for values, (known, first, listed) in zip(_blocks(prints), window.tables):
+        some = np.flatnonzero(known[values])
+        start = first[values[some]]
+        counts = first[values[some].astype(np.int64) + 1] - start
+        left = np.repeat(some, counts)
+        right = listed[np.arange(len(left)) + np.repeat(start - np.cumsum(counts) + counts, counts)]
         close = np.bitwise_count(prints[left] ^ window.prints[right]) <= RADIUS
         found.append(left[close] * len(window.prints) + right[close])
     return np.divmod(np.unique(np.concatenate(found)), len(window.prints))
@@ -134,14 +141,16 @@ def search(column: pa.Array, index: Index, width: int, threshold: float) -> dict
     hashes = texts.range_hashes(data, words.start, words.end)
     sums, owner, best = bit_sums(hashes), words.text, {}
     for window in index.windows:
-        start = np.arange(0, len(hashes) - window.size + 1)
-        start = start[owner[start] == owner[start + window.size - 1]] if len(start) else start
         passages = [np.zeros((0, 3), np.int64)]
-        for first in range(0, len(start), WINDOWS_AT_ONCE):
-            some = start[first:first + WINDOWS_AT_ONCE]
-            at, which = _near(window, fingerprints(sums, some, window.size))
-            text, item = owner[some[at]], window.item[which]
-            begin = np.maximum(some[at] - window.shift[which], words.offsets[text])
+        last = len(hashes) - window.size + 1
+        for first in range(0, last, WINDOWS_AT_ONCE):
+            to = min(first + WINDOWS_AT_ONCE, last)
+            at, which = _near(window, fingerprints(sums[first:to], sums[first + window.size:to + window.size], window.size))
+            at += first
+            inside = owner[at] == owner[at + window.size - 1]
+            at, which = at[inside], which[inside]
+            text, item = owner[at], window.item[which]
+            begin = np.maximum(at - window.shift[which], words.offsets[text])
             passages.append(np.unique(np.stack((text, item, begin), axis=1), axis=0))
         for text, item, begin in np.unique(np.concatenate(passages), axis=0).tolist():
             end = min(begin + int(index.lengths[item]), int(words.offsets[text + 1]))
