@@ -140,6 +140,8 @@ def search(column: pa.Array, index: Index, width: int, threshold: float) -> dict
     words = texts.words(data, offsets)
     hashes = texts.range_hashes(data, words.start, words.end)
     sums, owner, best = bit_sums(hashes), words.text, {}
+    # Runs from every word on, as if all texts were one; a passage has those that end in it.
+    all_runs = texts.shingles(hashes, np.array([0, len(hashes)]), width)[0]
     for window in index.windows:
         passages = [np.zeros((0, 3), np.int64)]
         last = len(hashes) - window.size + 1
@@ -154,8 +156,12 @@ def search(column: pa.Array, index: Index, width: int, threshold: float) -> dict
             passages.append(np.unique(np.stack((text, item, begin), axis=1), axis=0))
         for text, item, begin in np.unique(np.concatenate(passages), axis=0).tolist():
             end = min(begin + int(index.lengths[item]), int(words.offsets[text + 1]))
-            runs = texts.shingles(hashes[begin:end], np.array([0, end - begin]), width)[0]
-            found = similarity(runs, index.runs[item])
+            wanted = index.runs[item]
+            runs = all_runs[begin:end - width + 1] if end - begin >= width else texts.shingles(hashes[begin:end], np.array([0, end - begin]), width)[0]
+            shared = np.count_nonzero(wanted[np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)] == runs)
+            if shared < threshold * max(len(runs), len(wanted)):
+                continue
+            found = similarity(runs, wanted)
             if found >= threshold and found > best.get((text, item), (0.0, 0))[0]:
                 best[text, item] = found, begin - int(words.offsets[text])
     return best
