@@ -9,13 +9,12 @@ gives the same table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from paddock.plans.curated import DIMENSION_COLUMNS, DIMENSION_KEYS, dimension_rows
 from paddock.session import work_dir
 from paddock.sources.feeds import DIMENSION_FEEDS
-from paddock.sources.sinks import read_table, write_table
+from paddock.sources.sinks import read_table, table_exists, write_table
 
 HISTORY_ATTRIBUTES = ["code", "dob", "driver_ref", "name", "nationality", "number"]
 
@@ -109,14 +108,6 @@ def driver_history_scd2(spark: SparkSession, data_dir: str, stored: str | None =
     return read_table(spark, output)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def incremental_dimension_load(spark: SparkSession, data_dir: str, state_root: str | None = None,
                                stop_after: int | None = None) -> DataFrame:
     """Apply dimension deliveries one date at a time, resuming after a stop.
@@ -143,7 +134,7 @@ def incremental_dimension_load(spark: SparkSession, data_dir: str, state_root: s
     for day in dates:
         tag = day.isoformat()
         done = f"{root}/applied/{tag}"
-        if _exists(spark, done):
+        if table_exists(spark, done):
             previous = tag
             continue
         if stop_after is not None and applied >= stop_after:

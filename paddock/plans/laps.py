@@ -78,23 +78,22 @@ def overtakes_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elapsed race time per driver and lap, and the gap to the fastest elapsed time.
-
-    Elapsed time is NULL unless every lap from 1 up to this one is recorded with a time.
-    """
+def elapsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elapsed race time of every driver after every lap: NULL unless all laps from 1 on are recorded with a time."""
     laps = distinct_laps(spark, data_dir, ["millisecond"], by_driver=True)
     so_far = (Window.partitionBy("race_id", "driver_id").orderBy("lap")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    timed = F.when(F.col("millisecond").isNotNull() & (F.col("lap") >= 1), 1).otherwise(0)
-    elapsed = (laps.withColumn("_sum", F.sum("millisecond").over(so_far))
-               .withColumn("_timed", F.sum(timed).over(so_far))
-               .withColumn("elapsed_ms", F.when(F.col("_timed") == F.col("lap"), F.col("_sum")))
-               .select("race_id", "driver_id", "lap", "elapsed_ms"))
+    timed = F.when(F.col("lap") >= 1, F.col("millisecond"))
+    return (laps.withColumn("_sum", F.sum(timed).over(so_far)).withColumn("_timed", F.count(timed).over(so_far))
+            .select("race_id", "driver_id", "lap", F.when(F.col("_timed") == F.col("lap"), F.col("_sum")).alias("elapsed_ms")))
+
+
+def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elapsed race time per driver and lap, and the gap to the fastest elapsed time."""
     # The leader time of a lap is a window over the cars on that lap (bounded
     # by the entry list), so the laps are read and shuffled once more at most.
     leader = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
-    return (elapsed.withColumn("leader_ms", leader)
+    return (elapsed_times(spark, data_dir).withColumn("leader_ms", leader)
             .withColumn("gap_ms", F.col("elapsed_ms") - F.col("leader_ms"))
             .select("race_id", "driver_id", "lap", "elapsed_ms", "leader_ms", "gap_ms"))
 

@@ -234,3 +234,23 @@ def driver_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
         "driver_id", stint.alias("stint"), "constructor_id",
         F.col("_first.race_id").alias("first_race_id"), F.col("_first.date").alias("first_date"),
         F.col("_last.race_id").alias("last_race_id"), F.col("_last.date").alias("last_date"), "starts")
+
+
+def points_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points, wins, entries and drivers per driver, team, season and in all, in one report.
+
+    ``level`` says what a row sums up: a NULL team of level 'driver' or 'team'
+    is results without a team, while 'season' and 'all' have no team at all.
+    Results are first summed per driver, team and season, so only those sums are
+    repeated for the four levels.
+    """
+    keys = ["year", "constructor_id", "driver_id"]
+    results = results_in_current_races(spark, data_dir, ["constructor_id", "driver_id", "points", "position"])
+    sums = results.groupBy(*keys).agg(F.sum("points").alias("points"), F.count_if(F.col("position") == 1).alias("wins"), F.count("*").alias("entries"))
+    # One bit for each key that a level leaves out.
+    levels = F.element_at(F.create_map(*[F.lit(part) for pair in ((0, "driver"), (1, "team"), (3, "season"), (7, "all")) for part in pair]),
+                          F.grouping_id().cast("int"))
+    return (sums.groupingSets([keys, keys[:2], keys[:1], []], *keys)
+            .agg(levels.alias("level"), F.sum("points").alias("points"), F.sum("wins").alias("wins"), F.sum("entries").alias("entries"),
+                 F.count_distinct(F.col("driver_id")).alias("drivers"))
+            .where("entries > 0").select("level", *keys, "points", "wins", "entries", "drivers"))

@@ -8,6 +8,7 @@ session setting cannot change the meaning).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,6 +52,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table was written at ``path``; a write that was stopped leaves none."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a partitioned table with its declared schema.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from feed_views import duck
-from paddock.plans import laps, pits, progression, quality, seasons, deliveries, sql, weekends
+from paddock.plans import laps, pits, progression, quality, seasons, stints, deliveries, sql, weekends
 from paddock.plans.ingest import clean_feed
 from paddock.plans.presentation import (build_constructor_standings, build_constructor_standings_by_id,
                                         build_driver_standings, build_race_results)
@@ -15,6 +15,10 @@ from paddock.sources.landing import read_landing
 from paddock.streaming import live
 
 BATCH_JOBS = {
+    "undercut_outcomes": stints.undercut_outcomes,
+    "stint_pace_trend": stints.stint_pace_trend,
+    "pit_strategy_patterns": stints.pit_strategy_patterns,
+    "points_rollup": seasons.points_rollup,
     "retirements_by_cause": weekends.retirements_by_cause,
     "race_weekend_summary": weekends.race_weekend_summary,
     "merge_circuit_deliveries": deliveries.merge_circuit_deliveries,

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from paddock.plans import approx, deliveries, geo, laps, pits, progression, quality, seasons
+from paddock.plans import approx, deliveries, geo, laps, pits, progression, quality, seasons, stints
 from paddock.plans.ingest import clean_feed
 from paddock.sources.feeds import FEEDS, read_feed
 
@@ -24,6 +24,7 @@ LANDED_JOBS = [
     seasons.circuit_usage, seasons.constructor_points_share, seasons.season_active_counts,
     progression.championship_progression, deliveries.merge_driver_deliveries, deliveries.driver_history_scd2,
     approx.approx_distinct_drivers_per_season, approx.approx_lap_time_quantiles,
+    stints.undercut_outcomes, stints.stint_pace_trend, stints.pit_strategy_patterns, seasons.points_rollup,
 ]
 
 
@@ -70,7 +71,8 @@ def test_per_driver_lap_jobs_read_laps_once_and_dedup_before_shuffle(spark, sf00
     assert plan.count("REPARTITION_BY_COL") == 1, plan
     lines = plan.splitlines()
     # The first shuffle of the laps comes after a map-side (partial) de-duplication.
-    first = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(millisecond" in line)
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "lap_times" in line)
+    first = max(i for i, line in enumerate(lines[:scan]) if "Exchange hashpartitioning" in line)
     assert "HashAggregate" in lines[first + 1], plan
     if exchanges is not None:
         assert plan.count("Exchange hashpartitioning") == exchanges, plan
