@@ -99,16 +99,30 @@ def test_chances_after_every_run_add_up_to_one():
     totals = backoff.Totals(tokens, len(words) + 1, len(lines), tuple(sum(seen[word,] == k for word in words) for k in range(1, 5)))
     alone = {word: 10 ** backoff.word_log10(np.array([seen[word,]]), totals)[0] for word in [*words, "never seen"]} | {">": backoff.end_chance(totals)}
     assert sum(alone.values()) == pytest.approx(1)
-    for first in ["<", *alone]:
-        for second in alone:
-            if ">" in (first, second):
-                continue
-            total = 0.0
-            for word, own in alone.items():
-                line = (first, second, word)
-                counts = [np.array([seen[line[i - n:i + 1]] if i >= n else 0 for i in range(3)]) for n in range(3)]
-                total += backoff.chances(counts, np.array([1, 1, own]))[-1]
-            assert total == pytest.approx(1)
+    # Every two tokens, followed by each one that may come next.
+    lines = [(first, second, word) for first in ["<", *alone] for second in alone if ">" not in (first, second) for word in alone]
+    numbers = {word: 2 * i + 1 for i, word in enumerate(["<", *alone])}
+    offsets = np.arange(len(lines) + 1) * 3
+    runs = backoff.find_runs(np.array([numbers[word] for line in lines for word in line], np.uint64), offsets)
+    n, chance = np.zeros(len(runs.found) + 1, int), np.zeros(len(runs.found) + 1)
+    for length, places in enumerate(runs.places):
+        for at, place in enumerate(places[:len(runs.places[0])].tolist()):
+            if at % 3 >= length:
+                n[place] = seen[lines[at // 3][at % 3 - length:at % 3 + 1]]
+    for word, place in zip([word for line in lines for word in line], runs.places[0].tolist()):
+        chance[place] = np.log10(alone.get(word, 1))
+    got = backoff.traverse(backoff.build_automaton(runs, n, chance), runs.places[0], offsets)[2::3]
+    assert np.allclose((10 ** got).reshape(-1, len(alone)).sum(axis=1), 1)
+
+
+def test_lanes_read_as_one(monkeypatch):
+    draw = np.random.default_rng(4)
+    offsets = np.cumsum([0, 2, 700, 3, 50])
+    runs = backoff.find_runs(draw.integers(0, 9, offsets[-1]).astype(np.uint64) * np.uint64(2) + np.uint64(1), offsets)
+    automaton = backoff.build_automaton(runs, draw.integers(1, 9, len(runs.found) + 1), np.log10(draw.random(len(runs.found) + 1)))
+    whole = backoff.traverse(automaton, runs.places[0], offsets)
+    monkeypatch.setattr(backoff, "LANE", 7)
+    assert np.array_equal(backoff.traverse(automaton, runs.places[0], offsets), whole)
 
 
 def test_bands_reach_the_recall():
