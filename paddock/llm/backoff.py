@@ -286,6 +286,8 @@ def score(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text"
     bits = min(64, max(FEWEST_BITS, (LONGEST * size).bit_length() + SPARE_BITS))
     counted = (blocks.drop("ids").mapInArrow(lambda batches: _deal(batches, parts, bits), DEALT)
                .groupBy("part").applyInArrow(_count, COUNTED).checkpoint(eager=True))
+    # Spark deletes the dealt runs from the executors' disks once the driver program collects its garbage, which may be long after.
+    spark.sparkContext._jvm.System.gc()
     tokens, distinct, *seen = counted.where(F.col("words").isNotNull()).agg(*[F.coalesce(F.sum(F.col("words")[k]), F.lit(0)) for k in range(6)]).first()
     totals = Totals(tokens + ends, distinct + (ends > 0), ends, tuple(seen))
 
