@@ -36,8 +36,10 @@ LONGEST = 3
 PASSED_ON = (20.0, 5.0)
 # Runs that are counted together, which bounds the memory of a task.
 COUNTED_TOGETHER = 4_000_000
-# Hashes have so many bits more than it takes to number all tokens, so about one run in a million shares its hash with another one.
-SPARE_BITS, FEWEST_BITS = 20, 48
+# Hashes have so many bits more than it takes to number all runs, so fewer than one in 65,000 shares its hash with another one.
+SPARE_BITS, FEWEST_BITS = 16, 44
+# Larger blocks repeat fewer runs of each other.
+BLOCK_BYTES = 6 << 20
 # Words that one lane of a traversal reads.
 LANE = 256
 # Hashes of words are odd, all others even.
@@ -73,7 +75,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each few megabytes of texts as one row: its distinct words and each text's words."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for piece in texts.pieces(batch, 1):
+        for piece in texts.pieces(batch, 1, BLOCK_BYTES):
             data, offsets = texts.utf8(texts.filled(piece.column(1)))
             data = _LOWER[data]
             words = texts.words(data, offsets)
@@ -286,8 +288,6 @@ def score(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text"
     bits = min(64, max(FEWEST_BITS, (LONGEST * size).bit_length() + SPARE_BITS))
     counted = (blocks.drop("ids").mapInArrow(lambda batches: _deal(batches, parts, bits), DEALT)
                .groupBy("part").applyInArrow(_count, COUNTED).checkpoint(eager=True))
-    # Spark deletes the dealt runs from the executors' disks once the driver program collects its garbage, which may be long after.
-    spark.sparkContext._jvm.System.gc()
     tokens, distinct, *seen = counted.where(F.col("words").isNotNull()).agg(*[F.coalesce(F.sum(F.col("words")[k]), F.lit(0)) for k in range(6)]).first()
     totals = Totals(tokens + ends, distinct + (ends > 0), ends, tuple(seen))
 
