@@ -38,6 +38,8 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPACE = "▁"
 # Words that are encoded in one call.
 TOGETHER = 1000
+# Texts are aligned in blocks of this size, as each of their bytes has an entry in both dictionaries.
+BLOCK_BYTES = 2 << 20
 
 
 class Files(NamedTuple):
@@ -229,7 +231,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], files: Callable[[], Files]) -> It
     """Write each few megabytes of texts as one row: every text's digest, the distinct pairs of linked ids and each link's pair."""
     block, both = TaskContext.get().partitionId() << 32, tokenizers(files())
     for batch in batches:
-        for piece in texts.pieces(batch, 1):
+        for piece in texts.pieces(batch, 1, BLOCK_BYTES):
             found = align(texts.filled(piece.column(1)), both)
             pair = found.ids[0][found.linked[0]] << 32 | found.ids[1][found.linked[1]]
             pairs, which, n = np.unique(pair, return_inverse=True, return_counts=True)
