@@ -204,6 +204,31 @@ def run_lap_stream_dedup(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.schema(feed_schema("lap_times")).parquet(output)
 
 
+def stops_with_laps(stops: DataFrame, laps: DataFrame) -> DataFrame:
+    """Each pit stop with the lap it was made on, whichever of the two streams brings its row first.
+
+    Neither feed has an event time that tells when a row can no longer find its
+    partner, so the state keeps the keys and times of all stops and laps so far.
+    """
+    stop = (stops.dropDuplicates(["raceId", "driverId", "stop"])
+            .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap", F.col("milliseconds").alias("stop_ms")))
+    lap = (laps.dropDuplicates(["raceId", "driverId", "lap"])
+           .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", F.col("millisecond").alias("lap_ms"), "position"))
+    return stop.join(lap, ["race_id", "driver_id", "lap"]).select("race_id", "driver_id", "stop", "lap", "stop_ms", "lap_ms", "position")
+
+
+def run_pit_lap_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append every pit stop with its lap to a Parquet table once, however the rows of both feeds arrive."""
+    output, checkpoint = _locations(spark, "pit_lap_stream", output, checkpoint)
+    stops, laps = (read_stream(spark, data_dir, name, max_files_per_trigger) for name in ("pit_stops", "lap_times"))
+    joined = stops_with_laps(stops, laps)
+    query = (joined.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start(output))
+    query.awaitTermination()
+    return spark.read.schema(joined.schema).parquet(output)
+
+
 def _latest_results(batch: DataFrame) -> DataFrame:
     """Per result id, the batch's last line in file order (markers as NULL, snake_case)."""
     lines = chain(batch.where(F.col("resultId").isNotNull()),

@@ -287,6 +287,21 @@ def test_merging_deliveries_one_by_one_with_a_replay_equals_all_at_once(spark, o
     assert_same(current, expected.select(*current.columns).toPandas())
 
 
+def test_stops_meet_laps_that_arrive_before_or_after_them(spark, odd, scratch):
+    src, later, out, ck = (os.path.join(scratch, d) for d in ("src", "later", "out", "ck"))
+    _stage_stream(src, os.path.join(odd, "pit_stops.parquet"), 2)
+    _stage_stream(later, os.path.join(odd, "lap_times.parquet"), 3)
+    os.rename(os.path.join(later, "lap_times-001.parquet"), os.path.join(src, "lap_times-001.parquet"))
+    first = live.run_pit_lap_stream(spark, src, out, ck, 1).count()
+    for name in ("lap_times-000.parquet", "lap_times-002.parquet"):
+        os.rename(os.path.join(later, name), os.path.join(src, name))
+    # Stops that were delivered once more meet the same laps again.
+    os.link(os.path.join(src, "pit_stops-000.parquet"), os.path.join(src, "pit_stops-again.parquet"))
+    both = live.run_pit_lap_stream(spark, src, out, ck, 1)
+    assert first < both.count()
+    assert_same(both, live.run_pit_lap_stream(spark, odd).toPandas())
+
+
 def test_lap_dedup_stream_restart_passes_each_lap_once(spark, odd, scratch):
     src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
     os.makedirs(src)

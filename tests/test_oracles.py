@@ -68,6 +68,7 @@ BATCH_JOBS = {
 }
 
 STREAM_JOBS = {
+    "pit_lap_stream": live.run_pit_lap_stream,
     "live_fastest_lap_stream": live.run_live_fastest_lap,
     "live_race_leader_stream": live.run_live_race_leader,
     "live_positions_stream": live.run_live_positions,
