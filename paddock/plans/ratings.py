@@ -1,6 +1,10 @@
-"""Ratings that weigh every result against all others: driver and team apart.
+"""Ratings that weigh every result against all others.
 
-A driver's finishing record is the sum of what the driver and what the car
+Strengths rate drivers by whom they beat: beating strong drivers counts for more.
+They come from an iteration in which every race passes on only sums over its
+finishing order, so drivers are never compared in pairs.
+
+Effects tell driver and team apart. A driver's finishing record is the sum of what the driver and what the car
 contributed, and drivers change teams, so both follow from one large sparse
 least-squares problem. It is solved by conjugate gradients: each step is a join of
 the driver-team pairs with the current direction and one aggregation, and only
@@ -9,6 +13,8 @@ a few sums reach the driver program.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from paddock.plans.curated import results_in_current_races
@@ -17,6 +23,10 @@ from paddock.session import shared_dir
 PENALTY = 10.0
 # How far any effect may be from the exact solution.
 PRECISION = 5e-5
+STRENGTH_PRIOR = 5.0
+# How far any strength may be from the exact one, as a part of it.
+STRENGTH_PRECISION = 1e-3
+STEPS_PER_CHECK = 5
 
 
 def finishing_scores(entries: DataFrame) -> DataFrame:
@@ -80,3 +90,40 @@ def driver_team_effects(spark: SparkSession, data_dir: str, penalty: float = PEN
     effects = solve_effects(pairs, penalty)
     driver, team = (effects.select(F.col("node").alias(side), (0.5 + F.col("effect")).alias(name)) for side, name in (("left", "driver_rating"), ("right", "team_rating")))
     return pairs.join(driver, "left").join(team, "right").select(*keys, F.col("n").alias("entries"), "driver_rating", "team_rating")
+
+
+def _stronger(places: DataFrame, drivers: DataFrame, strengths: DataFrame, prior: float) -> DataFrame:
+    """One step of minorise-maximise: strengths that fit the finishing orders better than the given ones."""
+    behind = Window.partitionBy("race_id").orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = Window.partitionBy("race_id").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Each place was won against all that finished there or behind; who did must answer for it.
+    won = (places.join(strengths, "driver_id").groupBy("race_id", "place").agg(F.sum("strength").alias("strength"), F.count("*").alias("n"))
+           .withColumn("rivals", F.sum("strength").over(behind)).withColumn("answer", F.sum(F.col("n") / F.col("rivals")).over(ahead)))
+    answers = places.join(won.select("race_id", "place", "answer"), ["race_id", "place"]).groupBy("driver_id").agg(F.sum("answer").alias("answer"))
+    return drivers.join(answers, "driver_id").select("driver_id", ((F.col("races") + prior) / (F.col("answer") + prior)).alias("strength"))
+
+
+def driver_strengths(spark: SparkSession, data_dir: str, prior: float = STRENGTH_PRIOR, precision: float = STRENGTH_PRECISION) -> DataFrame:
+    """One strength per driver for all years, from the finishing orders of all races (a Plackett-Luce model).
+
+    ``prior`` pulls strengths towards 1, the average, as that many more races
+    would. Steps shrink the distance to the exact strengths by a steady factor,
+    which two checks in a row reveal; the loop ends once what is left of the
+    distance is below ``precision``.
+    """
+    shared_dir(spark)
+    places = (results_in_current_races(spark, data_dir, ["driver_id", "position_order"]).where(F.col("driver_id").isNotNull())
+              .groupBy("race_id", "driver_id").agg(F.min("position_order").alias("place")).checkpoint(eager=True))
+    drivers = places.groupBy("driver_id").agg(F.count("*").alias("races")).checkpoint(eager=True)
+    strengths, before = drivers.select("driver_id", F.lit(1.0).alias("strength")), math.inf
+    while True:
+        for _ in range(STEPS_PER_CHECK - 1):
+            strengths = _stronger(places, drivers, strengths, prior)
+        last = strengths.checkpoint(eager=True)
+        strengths = _stronger(places, drivers, last, prior).checkpoint(eager=True)
+        moved = F.abs(F.log(F.col("strength") / F.col("old")))
+        change = strengths.join(last.withColumnRenamed("strength", "old"), "driver_id").agg(F.max(moved)).first()[0] or 0.0
+        factor = (change / before) ** (1 / STEPS_PER_CHECK)
+        if not change or before < math.inf and factor < 1 and change * factor / (1 - factor) < precision:
+            return drivers.join(strengths, "driver_id").select("driver_id", "races", "strength")
+        before = change

@@ -34,3 +34,26 @@ def test_effects_equal_a_dense_solution(spark, odd, penalty):
 
 def test_no_results_have_no_effects(spark):
     assert ratings.solve_effects(spark.createDataFrame([], "left string, right string, n long, score double")).collect() == []
+
+
+def test_strengths_are_at_the_maximum(spark, odd):
+    places = defaultdict(dict)
+    for r in results_in_current_races(spark, odd, ["driver_id", "position_order"]).collect():
+        if r["driver_id"] is not None:
+            field = places[r["race_id"]]
+            field[r["driver_id"]] = min(r["position_order"], field.get(r["driver_id"], r["position_order"]))
+    ids = sorted({d for field in places.values() for d in field})
+    number = {d: i for i, d in enumerate(ids)}
+    fields = [(np.array([number[d] for d in field]), np.array(list(field.values()))) for field in places.values()]
+    races = np.bincount(np.concatenate([who for who, _ in fields]))
+    exact = np.ones(len(ids))
+    for _ in range(2000):
+        answers = np.zeros(len(ids))
+        for who, place in fields:
+            answers[who] += (place[None, :] <= place[:, None]) @ (1 / ((place[None, :] >= place[:, None]) @ exact[who]))
+        exact = (races + 5) / (answers + 5)
+    assert exact.mean() == pytest.approx(1)
+    got = {r["driver_id"]: r for r in ratings.driver_strengths(spark, odd).collect()}
+    assert sorted(got) == ids
+    assert [got[d]["races"] for d in ids] == races.tolist()
+    assert np.allclose([got[d]["strength"] for d in ids], exact, rtol=2e-3)
