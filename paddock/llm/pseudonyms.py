@@ -13,6 +13,8 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 ROUNDS = 8
@@ -28,7 +30,9 @@ _PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\d)\+\d
 # Only the usual groups of digits, so that a number after the card is not drawn in.
 _CARD = (r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![./-]?\d))?|\d{4}[ -]\d{6}[ -]\d{4,5}"
          r"|\d{4}[ -]\d{4}[ -]\d{5}|\d{6}[ -]\d{13})(?!-?\d)")
-_SECRET = r"""(?<=(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_+/-]{12,}+"""
+_SECRET_NAME = r"""(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
+# Short values count if they have a digit, as words of prose may follow such a name.
+_SECRET = rf"(?<={_SECRET_NAME})(?:[A-Za-z0-9_+/-]{{12,}}+|(?=[A-Za-z_+/-]{{0,10}}\d)[A-Za-z0-9_+/-]{{6,11}}+)"
 # A secret comes first: its letters and digits may look like something else.
 PERSONAL = "|".join((_SECRET, _EMAIL, _ADDRESS, _DATE, _SOCIAL, _PHONE, _CARD))
 
@@ -132,17 +136,29 @@ def pseudonymize(text: Column, key: str | Column) -> Column:
     key = F.lit(key) if isinstance(key, str) else key
     found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     between = F.split(text, PERSONAL, -1)
-    new = F.concat(F.transform(found, lambda value: pseudonym(value, key)), F.array(F.lit("")))
+    # There is one text more than values: the last one has none after it.
+    parts = F.zip_with(between, found, lambda before, value: F.struct(before.alias("before"), value.alias("value"), pseudonym(value, key).alias("new")))
+
+    def replaced(part: Column) -> Column:
+        # A secret may look like a number that fails its check, which is no reason to keep it.
+        kept_secret = (part["new"] == part["value"]) & part["before"].rlike(f"{_SECRET_NAME}$")
+        new = F.when(kept_secret, permute_text(part["value"], key, "secret")).otherwise(part["new"])
+        return F.concat(part["before"], F.coalesce(new, F.lit("")))
+
     # Every value has a digit or an at sign, which is quick to see.
-    return F.when(text.rlike("[0-9@=:]"), F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, b))), "")).otherwise(text)
+    return F.when(text.rlike("[0-9@=:]"), F.array_join(F.transform(parts, replaced), "")).otherwise(text)
+
 
+def pseudonymize_column(docs: DataFrame, key: str | None = None, text: str = "text") -> DataFrame:
+    """Replace personal data in one column; all rows and other columns stay as they are.
 
-def pseudonymize_column(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Replace personal data in one column; all rows and other columns stay as they are."""
-    return docs.withColumn(text, pseudonymize(F.col(text), key))
+    Without a key a random one is drawn for this result, so nobody can undo the
+    pseudonyms, and they are linked within the result alone.
+    """
+    return docs.withColumn(text, pseudonymize(F.col(text), key or secrets.token_hex(32)))
 
 
-def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str = "paddock") -> DataFrame:
+def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """The id and text of every document, with pseudonyms in place of personal data."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return pseudonymize_column(docs, key)

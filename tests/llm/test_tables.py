@@ -133,6 +133,18 @@ def test_names_of_secrets_count_in_any_case(spark):
     assert not [r["text"] for r in pseudonyms.pseudonymize_column(rows, "k").collect() if "9233A8EC55D1B07F" in r["text"]]
 
 
+def test_secrets_that_look_like_something_else_are_replaced(spark):
+    # Made-up secrets: digits only, a card and a date that fail their check, and a short one.
+    texts = ["api_key=1234567890123456", "password: 20231345678901", "token=4929-1234-1234-1234", "password=hunter2", "x 12 a@b.org secret: '2023-13-45-ab'"]
+    prose = "The token: something plain, 4929-1234-1234-1234"
+    rows = spark.createDataFrame([(text,) for text in [*texts, prose]], "text string")
+    got = [r["text"] for r in pseudonyms.pseudonymize_column(rows).collect()]
+    for text, new in zip(texts, got):
+        name, value = re.fullmatch(r"(.*[=:] ?'?)([\w-]+)'?", text).groups()
+        assert value not in new and len(new) == len(text) and new.split("=")[0].split(":")[0][-5:] == name.strip("=: '")[-5:]
+    assert got[-1] == prose
+
+
 def test_numbers_after_a_card_are_not_drawn_in(spark):
     # Made-up card and what may follow it.
     card, after = "4041 8949 7460 8795", ["12/27", "123", "10.23.45.67", "192.168.1.10", "7"]
