@@ -33,8 +33,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def hide_persons(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for personal data. The key comes from the environment variable ``PSEUDONYM_KEY``."""
-    return pseudonyms.pseudonymize_column(docs, os.environ.get(PSEUDONYM_KEY, "paddock"))
+    """All documents, with pseudonyms for personal data. The key comes from the environment variable ``PSEUDONYM_KEY``; without it, a random one is drawn."""
+    return pseudonyms.pseudonymize_column(docs, os.environ.get(PSEUDONYM_KEY))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
