@@ -20,24 +20,27 @@ from paddock.llm.quality import LETTERS, UPPER
 
 LEAST_WORDS = 10
 REPEAT_WINDOW, MOST_REPEATED = 5, 0.20
-MOST_REMOVED = 0.50
+# Of the text without notices, and of the whole text.
+MOST_REMOVED, MOST_LOST = 0.50, 0.90
 MOST_SYMBOLS, MOST_BARS, MOST_CAPITALS, MOST_ECHOES = 0.15, 0.20, 0.60, 0.50
 SHORT_LINE = 3
 # Phrases of notices that sites put around or under their texts.
 BOILERPLATE = ("all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy",
                "cookie policy", "use of cookies", "enable javascript", "sign up for our newsletter", "powered by")
+# A line is a notice if such phrases are at least this part of it; prose may mention them.
+LEAST_NOTICE = 0.10
+# Characters that end a sentence or a quotation.
+CLOSING = ".!?:;\"')”’…»؟。！？।"
 
 _PHRASES = re.compile("|".join(map(re.escape, BOILERPLATE)).encode(), re.IGNORECASE)
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 _BARS = np.zeros(256, bool)
 _BARS[[ord(c) for c in "|>"]] = True
-_CLOSING = np.zeros(256, bool)
-# The last bytes of closing quotes and ellipses stand for those characters.
-_CLOSING[[ord(c) for c in ".!?:;\"')"] + [0x9D, 0x99, 0xBB, 0xA6, 0x82]] = True
+_CLOSING = np.array([int.from_bytes(character.encode()) for character in CLOSING])
 
-SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_removed_words long, "
-          "base_failed boolean, kept boolean, cleaned string")
+SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+          "base_failed boolean, kept boolean, n_removed_words long, cleaned string")
 
 
 def judge(column: pa.Array) -> list[pa.Array]:
@@ -55,8 +58,9 @@ def judge(column: pa.Array) -> list[pa.Array]:
     in_line = np.diff(at)
     owner = np.repeat(np.arange(len(column)), np.diff(first))
     filled = in_line > 0
-    notice = np.zeros(len(start), bool)
-    notice[np.searchsorted(start, [found.start() for found in _PHRASES.finditer(data.tobytes())], side="right") - 1] = True
+    phrases = np.array([found.span() for found in _PHRASES.finditer(data.tobytes())], np.int64).reshape(-1, 2)
+    in_phrases = np.bincount(np.searchsorted(start, phrases[:, 0], side="right") - 1, phrases[:, 1] - phrases[:, 0], len(start))
+    notice = (in_phrases > 0) & (in_phrases >= LEAST_NOTICE * (end - start))
     echo = np.zeros(len(hashes), bool)
     echo[1:] = hashes[1:] == hashes[:-1]
     fails = _fails(data, start, end, in_line, words.end[np.maximum(at[1:] - 1, 0)] if len(words.end) else np.zeros(len(start), int))
@@ -64,12 +68,12 @@ def judge(column: pa.Array) -> list[pa.Array]:
     removed = (fails | notice) & filled
     copies = filled & _seen_before(texts.range_hashes(data, start, end), owner, filled)
     lost = texts.sums(np.where(removed, in_line, 0), first)
-    # A notice is no part of the text, so its words are not missed.
+    # A notice is no part of the text, so its words are not missed, unless there is hardly anything else.
     notices = texts.sums(np.where(notice, in_line, 0), first)
     failed = (n_words < LEAST_WORDS) | (repeated > MOST_REPEATED * n_words)
-    kept = ~failed & (lost < n_words) & (lost - notices <= MOST_REMOVED * (n_words - notices))
-    return [*(pa.array(np.asarray(v, np.int64)) for v in (n_words, word_chars, n_symbols, texts.sums(copies, first), repeated, lost)),
-            pa.array(failed), pa.array(kept), _without(data, start, end, removed, first)]
+    kept = ~failed & (lost <= MOST_LOST * n_words) & (lost - notices <= MOST_REMOVED * (n_words - notices))
+    return [*(pa.array(np.asarray(v, np.int64)) for v in (n_words, word_chars, n_symbols, texts.sums(copies, first), repeated)),
+            pa.array(failed), pa.array(kept), pa.array(np.asarray(lost, np.int64)), _without(data, start, end, removed, first)]
 
 
 def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,10 +129,16 @@ def _fails(data: np.ndarray, start: np.ndarray, end: np.ndarray, words: np.ndarr
     fails = (within(_SYMBOLS) > MOST_SYMBOLS * size) | (within(_BARS) > MOST_BARS * np.maximum(words, 1))
     fails |= (words >= SHORT_LINE) & (within(UPPER) > MOST_CAPITALS * np.maximum(within(LETTERS), 1))
     if len(data):
-        fails |= (words < SHORT_LINE) & ~_CLOSING[data[np.maximum(last - 1, 0)]]
+        fails |= (words < SHORT_LINE) & ~np.isin(_characters_before(data, last), _CLOSING)
     return fails
 
 
+def _characters_before(data: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The last character before each place as a number made of its UTF-8 bytes, of which at most three count."""
+    last, second, third = (data[np.maximum(end - back, 0)].astype(np.int64) for back in (1, 2, 3))
+    return np.where(last < 0x80, last, np.where(second >= 0xC0, second << 8 | last, third << 16 | second << 8 | last))
+
+
 def _without(data: np.ndarray, start: np.ndarray, end: np.ndarray, removed: np.ndarray, first: np.ndarray) -> pa.Array:
     raw, left = data.tobytes(), np.flatnonzero(~removed)
     parts = [raw[a:b] for a, b in zip(start[left].tolist(), end[left].tolist())]
@@ -142,8 +152,8 @@ def clean(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     Adds to the columns ``keep``: ``n_words``, ``word_chars`` (characters in
     words), ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one),
     ``n_repeat_words`` (words in a window of five that is in the text more than
-    once), ``n_removed_words``, ``base_failed`` (too few words or too many
-    repeated), ``kept`` and ``cleaned``, the text without the removed lines.
+    once), ``base_failed`` (too few words or too many repeated), ``kept``,
+    ``n_removed_words`` and ``cleaned``, the text without the removed lines.
     Null counts as empty, and an empty text is not kept.
     """
     return texts.append_text_columns(docs, text, keep, SCHEMA, judge)

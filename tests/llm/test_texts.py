@@ -78,6 +78,25 @@ def test_line_rules_count_what_the_text_holds():
     assert got[8][-1] == "Prose is here, and there is more of it."
 
 
+def test_verdicts_follow_the_loss():
+    prose = " ".join(f"word{i}" for i in range(18)) + "."
+    notice = "All rights reserved. See our privacy policy and the terms of use of this site."
+    symbols = "\n".join("# * | < >" for _ in range(6))
+    cases = {
+        prose: (True, prose),
+        f"{prose}\n{notice}": (True, prose),
+        "\n".join([prose, *[f"{notice} {i}" for i in range(14)]]): (False, prose),
+        f"{prose}\n{symbols}": (False, prose),
+        # Prose may mention what notices are about, in its only line too.
+        f"They wrote a privacy policy. {prose}": (True, f"They wrote a privacy policy. {prose}"),
+        # Whole characters end a line, not bytes.
+        f"{prose}\nnie się\nلماذا؟": (True, f"{prose}\nلماذا؟"),
+    }
+    *_, kept, removed, cleaned = (column.to_pylist() for column in line_rules.judge(arrow(cases)))
+    assert dict(zip(cases, zip(kept, cleaned))) == cases
+    assert removed == [len(WORD.findall(text)) - len(WORD.findall(left)) for text, left in zip(cases, cleaned)]
+
+
 @pytest.mark.parametrize("html, text", [
     ("", ""), ("plain words", ""), ("<p>unclosed <b>tag<p>next", ""),
     ("<nav><a href=x>Home</a></nav><article><h1>Title</h1><p>One &amp;\n two<br>three</p></article><footer>end</footer>", "Title\nOne & two three"),
