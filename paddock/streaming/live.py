@@ -100,6 +100,36 @@ class UpsertLog(NamedTuple):
         return latest_per_key(rows, self.keys, [self.order]).select(*self.schema.names)
 
 
+class BatchLog(NamedTuple):
+    """A table under ``path`` to which every micro-batch adds rows in a folder of its own."""
+
+    path: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one micro-batch; writing it again replaces them."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:020d}")
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before the given one."""
+        # An empty batch is added once, so a log without batches is an empty table.
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(f"{self.path}/batch=-1")
+        rows = spark.read.schema(StructType([*self.schema.fields, StructField("batch", LongType())])).parquet(self.path)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+
+def _near(rows: DataFrame, batch: DataFrame, race: str) -> DataFrame:
+    """The rows from the first to the last race of ``batch``; files of other races are skipped unread."""
+    first, last = batch.agg(F.min("raceId"), F.max("raceId")).first()
+    return rows.where(F.col(race).between(first, last) | F.col(race).isNull())
+
+
+def _not_in(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys ``known`` does not have; NULL equals NULL."""
+    known = known.select(*[F.col(k).alias(f"known_{k}") for k in keys])
+    return rows.join(known, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys], "left_anti")
+
+
 def _run_upsert_query(updates: DataFrame, log: UpsertLog, checkpoint: str) -> DataFrame:
     """Write what each micro-batch changed until the input ends; returns the table."""
     query = (updates.writeStream.outputMode("update")
@@ -187,29 +217,28 @@ def run_pit_stops_per_window(spark: SparkSession, data_dir: str, output: str | N
 
 def run_lap_stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pass every distinct lap row on once, to an append-only Parquet sink.
+    """Pass every distinct lap row on once, to an append-only Parquet table.
 
-    The file sink commits each batch's files in its own log, so a replayed
-    batch is not written twice, and the dedup state remembers every key
-    already passed on.
+    What was passed on is looked up in the table itself, so no executor has to
+    hold the keys of all laps. A replayed batch replaces its own rows.
     """
     output, checkpoint = _locations(spark, "lap_stream_dedup", output, checkpoint)
+    passed, keys = BatchLog(output, feed_schema("lap_times")), ["raceId", "driverId", "lap"]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        laps = batch.dropDuplicates(keys)
+        if batch_id:
+            laps = _not_in(laps, _near(passed.read(batch.sparkSession, batch_id), batch, "raceId"), keys)
+        passed.write(laps, batch_id)
+
     laps = _lap_stream(spark, data_dir, max_files_per_trigger).drop("line_order")
-    query = (laps.dropDuplicates(["raceId", "driverId", "lap"])
-             .writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start(output))
-    query.awaitTermination()
-    return spark.read.schema(feed_schema("lap_times")).parquet(output)
+    (laps.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
+     .trigger(availableNow=True).start().awaitTermination())
+    return passed.read(spark)
 
 
 def stops_with_laps(stops: DataFrame, laps: DataFrame) -> DataFrame:
-    """Each pit stop with the lap it was made on, whichever of the two streams brings its row first.
-
-    Neither feed has an event time that tells when a row can no longer find its
-    partner, so the state keeps the keys and times of all stops and laps so far.
-    """
+    """Each pit stop with the lap it was made on; repeated rows count once."""
     stop = (stops.dropDuplicates(["raceId", "driverId", "stop"])
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap", F.col("milliseconds").alias("stop_ms")))
     lap = (laps.dropDuplicates(["raceId", "driverId", "lap"])
@@ -219,14 +248,35 @@ def stops_with_laps(stops: DataFrame, laps: DataFrame) -> DataFrame:
 
 def run_pit_lap_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append every pit stop with its lap to a Parquet table once, however the rows of both feeds arrive."""
+    """Append every pit stop with its lap to a Parquet table once, however the rows of both feeds arrive.
+
+    Neither feed has an event time that tells when a row can no longer find its
+    partner, so the stops and laps of all batches are stored. A batch joins those
+    of its own races and appends the stops that had no lap before.
+    """
     output, checkpoint = _locations(spark, "pit_lap_stream", output, checkpoint)
-    stops, laps = (read_stream(spark, data_dir, name, max_files_per_trigger) for name in ("pit_stops", "lap_times"))
-    joined = stops_with_laps(stops, laps)
-    query = (joined.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(output))
-    query.awaitTermination()
-    return spark.read.schema(joined.schema).parquet(output)
+    stops_seen = BatchLog(f"{output}/stops", StructType.fromDDL("raceId bigint, driverId bigint, stop bigint, lap bigint, milliseconds bigint"))
+    laps_seen = BatchLog(f"{output}/laps", StructType.fromDDL("raceId bigint, driverId bigint, lap bigint, millisecond bigint, position bigint"))
+    matched = BatchLog(f"{output}/matched", StructType.fromDDL(
+        "race_id bigint, driver_id bigint, stop bigint, lap bigint, stop_ms bigint, lap_ms bigint, position bigint"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        stops_seen.write(batch.where("is_stop"), batch_id)
+        laps_seen.write(batch.where("not is_stop"), batch_id)
+        stops, laps = (log.read(session, batch_id + 1) for log in (stops_seen, laps_seen))
+        if batch_id:
+            found = stops_with_laps(_near(stops, batch, "raceId"), _near(laps, batch, "raceId"))
+            found = _not_in(found, _near(matched.read(session, batch_id), batch, "race_id"), ["race_id", "driver_id", "stop"])
+        else:
+            found = stops_with_laps(stops, laps)
+        matched.write(found, batch_id)
+
+    stops, laps = (read_stream(spark, data_dir, name, max_files_per_trigger).select(*log.schema.names, F.lit(is_stop).alias("is_stop"))
+                   for name, log, is_stop in (("pit_stops", stops_seen, True), ("lap_times", laps_seen, False)))
+    (stops.unionByName(laps, allowMissingColumns=True).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
+     .trigger(availableNow=True).start().awaitTermination())
+    return matched.read(spark)
 
 
 def _latest_results(batch: DataFrame) -> DataFrame:

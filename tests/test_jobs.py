@@ -372,3 +372,18 @@ def test_driver_pagerank_on_tables_matches_numpy(spark, sf001):
     for d in nodes:
         assert math.isclose(got[d].score, r[idx[d]], abs_tol=1e-8)
         assert got[d].out_weight == out[idx[d]]
+
+
+@pytest.mark.parametrize("job", [live.run_lap_stream_dedup], ids=lambda j: j.__name__)
+def test_streams_that_remember_every_lap_keep_them_in_tables(spark, scratch, job):
+    src, checkpoint = os.path.join(scratch, "src"), os.path.join(scratch, "ck")
+    os.makedirs(src)
+    for part, first in enumerate((1, 3)):
+        laps = spark.range(first, first + 4).selectExpr("7L raceId", "1L driverId", "id lap", "1L position", "'1:30.000' time", "90000L millisecond")
+        laps.toPandas().to_parquet(os.path.join(src, f"lap_times-{part}.parquet"))
+    stops = spark.range(1, 7).selectExpr("1L driverId", "'20' duration", "id lap", "20000L milliseconds", "7L raceId", "id stop", "'14:00:00' time")
+    stops.toPandas().to_parquet(os.path.join(src, "pit_stops-0.parquet"))
+    table = job(spark, src, os.path.join(scratch, "out"), checkpoint, 1)
+    assert sorted(r.lap for r in table.collect()) == [1, 2, 3, 4, 5, 6]
+    # A state store would hold a key for each lap in the executors.
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
