@@ -374,7 +374,7 @@ def test_driver_pagerank_on_tables_matches_numpy(spark, sf001):
         assert got[d].out_weight == out[idx[d]]
 
 
-@pytest.mark.parametrize("job", [live.run_lap_stream_dedup], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [live.run_lap_stream_dedup, live.run_pit_lap_stream], ids=lambda j: j.__name__)
 def test_streams_that_remember_every_lap_keep_them_in_tables(spark, scratch, job):
     src, checkpoint = os.path.join(scratch, "src"), os.path.join(scratch, "ck")
     os.makedirs(src)
