@@ -23,15 +23,22 @@ def pit_laps(spark: SparkSession, data_dir: str) -> DataFrame:
             .distinct())
 
 
+def stop_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each driver and race with a stop: the laps of the stops in order, each once."""
+    return (distinct_pit_stops(spark, data_dir).groupBy("race_id", "driver_id")
+            .agg(F.array_sort(F.collect_set("lap")).alias("stops")))
+
+
 def driver_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per driver and race: laps, best lap, and mean and median of clean racing laps.
 
     A clean lap has a time, is not lap 1 and is neither a pit lap nor the lap after one.
     """
     laps = distinct_laps(spark, data_dir, ["millisecond"], by_driver=True)
-    pits = pit_laps(spark, data_dir).withColumn("pit", F.lit(True))
-    marked = laps.join(pits, ["race_id", "driver_id", "lap"], "left")
-    clean = F.col("millisecond").isNotNull() & (F.col("lap") > 1) & F.col("pit").isNull()
+    # Joined on the keys that the laps are partitioned by, so they are not shuffled again.
+    marked = laps.join(stop_laps(spark, data_dir), ["race_id", "driver_id"], "left")
+    pit = F.array_contains("stops", F.col("lap")) | F.array_contains("stops", F.col("lap") - 1)
+    clean = F.col("millisecond").isNotNull() & (F.col("lap") > 1) & ~F.coalesce(pit, F.lit(False))
     clean_ms = F.when(clean, F.col("millisecond"))
     return marked.groupBy("race_id", "driver_id").agg(
         F.count("lap").alias("laps"),

@@ -9,17 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from paddock.plans.curated import clean_results, distinct_laps, distinct_pit_stops, lap_rows
-from paddock.plans.laps import elapsed_times
+from paddock.plans.laps import elapsed_times, stop_laps
 from paddock.plans.pits import stint_lengths
 
 ENTRY = ["race_id", "driver_id"]
 
 
-def stop_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each driver and race with a stop: the laps of the stops in order, each once."""
-    return distinct_pit_stops(spark, data_dir).groupBy(*ENTRY).agg(F.array_sort(F.collect_set("lap")).alias("stops"))
-
-
 def clean_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed laps after lap 1 that neither have a stop nor follow one, with the number of their stint."""
     laps = distinct_laps(spark, data_dir, ["millisecond"], by_driver=True).where(F.col("millisecond").isNotNull() & (F.col("lap") > 1))

@@ -81,3 +81,20 @@ def test_per_driver_lap_jobs_read_laps_once_and_dedup_before_shuffle(spark, sf00
 def test_nearest_circuit_never_compares_all_pairs(spark, sf001):
     plan = plan_text(geo.circuit_nearest(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_race_pace_shuffles_laps_twice_when_stops_are_many(spark, scratch):
+    timed = spark.range(1, 6).selectExpr("1L raceId", "1L driverId", "id lap", "1L position", "'1:30.000' time", "90000L + id millisecond")
+    timed.write.parquet(os.path.join(scratch, "lap_times.parquet"))
+    stops = spark.range(1, 2).selectExpr("1L driverId", "'20' duration", "3L lap", "20000L milliseconds", "1L raceId", "id stop", "'14:00:00' time")
+    stops.write.parquet(os.path.join(scratch, "pit_stops.parquet"))
+    # Without broadcasts, as when the stops are too many for one.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pace = laps.driver_race_pace(spark, scratch)
+        lines = plan_text(pace, "simple").splitlines()
+        assert [tuple(r) for r in pace.collect()] == [(1, 1, 5, 90001, 2, 90003.5, 90003.5)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "lap_times" in line)
+    assert sum("Exchange" in line for line in lines[:scan]) == 2, lines
