@@ -9,9 +9,12 @@ both sides, and every row is returned with its split and prediction.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -25,6 +28,9 @@ from paddock.sources.sinks import read_table, write_table
 
 SEED = 7
 HOLDOUT_BUCKETS = 5
+# Values that trees tell apart in each feature.
+BINS = 32
+QUANTILE_ERROR = 0.002
 
 
 def split_of(race_id: Column | str) -> Column:
@@ -46,6 +52,38 @@ def _fit_and_score(rows: DataFrame, features: list[str], estimator) -> DataFrame
     return model.transform(rows)
 
 
+def _boost_and_score(rows: DataFrame, features: list[str], label: str, depth: int) -> DataFrame:
+    """Train boosted regression trees on the training split and add a ``prediction`` for every row.
+
+    Trees only ask in which of ``BINS`` ranges a feature lies, and with squared
+    errors they depend only on the count and mean label of the rows that agree in
+    all ranges. So one aggregation takes in every training row, the many passes of
+    boosting read its groups instead of the rows, and each group is scored once.
+    """
+    spark, folder = rows.sparkSession, work_dir(rows.sparkSession, "model_features")
+    write_table(rows, f"{folder}/rows")
+    rows = read_table(spark, f"{folder}/rows")
+    values, bins = [f"{c}_value" for c in features], [f"{c}_bin" for c in features]
+    valued = rows.withColumns({v: F.coalesce(F.col(c).cast("double"), F.lit(math.nan)) for c, v in zip(features, values)})
+    training = F.col("split") == "train"
+    cuts = valued.where(training).approxQuantile(values, [i / (BINS - 1) for i in range(1, BINS)], QUANTILE_ERROR)
+    ranges = Bucketizer(inputCols=values, outputCols=bins, handleInvalid="keep",
+                        splitsArray=[[-math.inf, *sorted(set(c or [0.0])), math.inf] for c in cuts])
+    # The numbers of a row's ranges, as digits of one number.
+    group = reduce(lambda key, b: key * (BINS + 1) + F.col(b).cast("long"), bins, F.lit(0).cast("long"))
+    # As plain numbers: the ranges are in order, but Bucketizer marks them as categories.
+    ranged = ranges.transform(valued).withColumns({b: F.col(b).cast("int") for b in bins}).withColumn("group", group)
+    learned = F.when(training, F.col(label))
+    write_table(ranged.groupBy("group", *bins).agg(F.avg(learned).alias(label), F.count(learned).cast("double").alias("weight")),
+                f"{folder}/groups")
+    groups = read_table(spark, f"{folder}/groups")
+    trees = GBTRegressor(featuresCol="features", labelCol=label, weightCol="weight", maxIter=30, maxDepth=depth,
+                         maxBins=BINS + 1, seed=SEED)
+    model = Pipeline(stages=[VectorAssembler(inputCols=bins, outputCol="features"), trees]).fit(groups.where("weight > 0"))
+    write_table(model.transform(groups).select("group", "prediction"), f"{folder}/scores")
+    return ranged.drop(*values, *bins).join(read_table(spark, f"{folder}/scores"), "group").drop("group")
+
+
 def _entries(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
     """Clean results with all keys in current races, with year, date and field size."""
     res = (results_in_current_races(spark, data_dir, ["driver_id", "constructor_id", *extra],
@@ -168,8 +206,7 @@ def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("after_stop", F.lit(0.0)).alias("pit_window"),
                     F.col("millisecond").cast("double").alias("target_ms"),
                     split_of("race_id").alias("split")))
-    gbt = GBTRegressor(featuresCol="features", labelCol="target_ms", maxIter=30, maxDepth=5, seed=SEED)
-    scored = _fit_and_score(rows, ["prev_ms", "recent_ms", "prev_position", "stint_age", "pit_lap", "pit_window"],
-                            gbt)
+    scored = _boost_and_score(rows, ["prev_ms", "recent_ms", "prev_position", "stint_age", "pit_lap", "pit_window"],
+                              "target_ms", depth=5)
     return scored.select("race_id", "driver_id", "lap", "millisecond",
                          F.col("prediction").alias("predicted_ms"), "split")

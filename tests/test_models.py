@@ -38,3 +38,19 @@ def test_lap_forecast_beats_the_previous_lap_on_held_out_races(spark, sf001):
            .agg(F.avg(F.abs(F.col("predicted_ms") - F.col("millisecond"))).alias("model"),
                 F.avg(F.abs(F.col("previous_ms") - F.col("millisecond"))).alias("previous")).first())
     assert row.model < row.previous
+
+
+def test_trees_learn_from_one_row_per_group_of_equal_features(spark, monkeypatch):
+    read, fit = [], models.Pipeline.fit
+
+    def counted(pipeline, rows):
+        read.append(rows.count())
+        return fit(pipeline, rows)
+
+    monkeypatch.setattr(models.Pipeline, "fit", counted)
+    rows = spark.range(2400).selectExpr("id", "id % 4 AS speed", "IF(id % 3 = 0, NULL, id % 3) AS turn", "IF(id % 5 = 0, 'test', 'train') AS split",
+                                        "CAST(10 * (id % 4) + id % 3 + IF(id % 24 < 12, 1, -1) AS DOUBLE) AS target")
+    scored = models._boost_and_score(rows, ["speed", "turn"], "target", depth=4).collect()
+    assert read == [12]
+    assert sorted(r.id for r in scored) == list(range(2400))
+    assert all(abs(r.prediction - (10 * (r.id % 4) + r.id % 3)) < 1.2 for r in scored)
