@@ -39,6 +39,14 @@ def stint_pace_trend(spark: SparkSession, data_dir: str, factor: float = 1.1) ->
     return lines.select(*ENTRY, "stint", "first_lap", "last_lap", "laps", at("first_lap").alias("first_ms"), at("last_lap").alias("last_ms"), "ms_per_lap")
 
 
+def _laps_wanted(elapsed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Elapsed times on the laps that ``wanted`` lists for a driver's race.
+
+    Joined on the keys that elapsed times are partitioned by, so only the laps found are shuffled later.
+    """
+    return elapsed.join(wanted, ENTRY).where(F.array_contains("wanted", F.col("lap"))).drop("wanted")
+
+
 def undercut_outcomes(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:
     """Pit stops taken up to ``window`` laps before the car ahead took its own, and whether they won the place.
 
@@ -48,9 +56,11 @@ def undercut_outcomes(spark: SparkSession, data_dir: str, window: int = 5) -> Da
     """
     elapsed = elapsed_times(spark, data_dir).where(F.col("elapsed_ms").isNotNull())
     stops = stop_laps(spark, data_dir)
-    stopping = stops.select("race_id", F.explode("stops").alias("stop_lap")).distinct()
     # Only laps after which somebody stops are sorted.
-    before = elapsed.join(stopping.select("race_id", (F.col("stop_lap") - 1).alias("lap")), ["race_id", "lap"], "left_semi")
+    stopping = (stops.select("race_id", F.explode("stops").alias("stop_lap")).groupBy("race_id")
+                .agg(F.collect_set(F.col("stop_lap") - 1).alias("wanted")))
+    entries = lap_rows(spark, data_dir).select(*ENTRY).distinct()
+    before = _laps_wanted(elapsed, entries.join(stopping, "race_id"))
     shorter = Window.partitionBy("race_id", "lap").orderBy("elapsed_ms").rangeBetween(Window.unboundedPreceding, -1)
     ahead = F.max(F.struct("elapsed_ms", (-F.col("driver_id")).alias("driver"))).over(shorter)
     behind = (before.withColumn("ahead", ahead).where(F.col("ahead").isNotNull())
@@ -62,7 +72,11 @@ def undercut_outcomes(spark: SparkSession, data_dir: str, window: int = 5) -> Da
              .where((F.col("rival_lap") > F.col("lap")) & (F.col("rival_lap") <= F.col("lap") + window)
                     & ~F.exists("stops", lambda lap: (lap > F.col("lap")) & (lap <= F.col("rival_lap") + 1)))
              .withColumn("after", F.col("rival_lap") + 1))
-    own, other = (elapsed.select("race_id", F.col("driver_id").alias(name), F.col("lap").alias("after"), F.col("elapsed_ms").alias(f"{name}_ms"))
+    tried = tried.drop("stops", "rival_stops")
+    measured = (tried.select("race_id", F.explode(F.array("driver_id", "rival_id")).alias("driver_id"), "after")
+                .groupBy(*ENTRY).agg(F.collect_set("after").alias("wanted")))
+    later = _laps_wanted(elapsed, measured)
+    own, other = (later.select("race_id", F.col("driver_id").alias(name), F.col("lap").alias("after"), F.col("elapsed_ms").alias(f"{name}_ms"))
                   for name in ("driver_id", "rival_id"))
     gap = F.col("driver_id_ms") - F.col("rival_id_ms")
     return (tried.join(own, [*ENTRY, "after"], "left").join(other, ["race_id", "rival_id", "after"], "left")

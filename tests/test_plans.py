@@ -98,3 +98,23 @@ def test_race_pace_shuffles_laps_twice_when_stops_are_many(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "lap_times" in line)
     assert sum("Exchange" in line for line in lines[:scan]) == 2, lines
+
+
+def test_undercuts_do_not_shuffle_elapsed_times_to_look_them_up(spark, scratch):
+    timed = spark.range(2, 22).selectExpr("1L raceId", "id % 2 + 1 driverId", "id div 2 lap", "1L position", "'1:30.000' time",
+                                          "90000L + IF(id % 2 = 1 AND id div 2 > 5, -2000L, 0L) + id % 2 * 100 millisecond")
+    timed.write.parquet(os.path.join(scratch, "lap_times.parquet"))
+    stops = spark.range(1, 3).selectExpr("3 - id driverId", "'20' duration", "3 + id lap", "20000L milliseconds", "1L raceId", "1L stop", "'14:00:00' time")
+    stops.write.parquet(os.path.join(scratch, "pit_stops.parquet"))
+    # Without broadcasts, as when the stops are too many for one.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        undercuts = stints.undercut_outcomes(spark, scratch)
+        lines = plan_text(undercuts, "simple").splitlines()
+        assert [tuple(r) for r in undercuts.collect()] == [(1, 2, 4, 1, 5, 300, -1400, True)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Times are only filtered between the sum over a driver's laps and the join that picks the wanted ones.
+    above = [next(line for line in reversed(lines[:i]) if "Join" in line or "Exchange" in line)
+             for i, line in enumerate(lines) if "Window" in line and "_sum" in line]
+    assert above and all("Join" in line for line in above), lines
