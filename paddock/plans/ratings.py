@@ -2,7 +2,8 @@
 
 Strengths rate drivers by whom they beat: beating strong drivers counts for more.
 They come from an iteration in which every race passes on only sums over its
-finishing order, so drivers are never compared in pairs.
+finishing order, so drivers are never compared in pairs. Each step is extrapolated
+from the ones before it (Anderson acceleration), which takes far fewer steps.
 
 Effects tell driver and team apart. A driver's finishing record is the sum of what the driver and what the car
 contributed, and drivers change teams, so both follow from one large sparse
@@ -13,8 +14,7 @@ a few sums reach the driver program.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from paddock.plans.curated import results_in_current_races
@@ -26,7 +26,8 @@ PRECISION = 5e-5
 STRENGTH_PRIOR = 5.0
 # How far any strength may be from the exact one, as a part of it.
 STRENGTH_PRECISION = 1e-3
-STEPS_PER_CHECK = 5
+# Earlier steps from which the next one is extrapolated.
+REMEMBERED_STEPS = 5
 
 
 def finishing_scores(entries: DataFrame) -> DataFrame:
@@ -92,38 +93,56 @@ def driver_team_effects(spark: SparkSession, data_dir: str, penalty: float = PEN
     return pairs.join(driver, "left").join(team, "right").select(*keys, F.col("n").alias("entries"), "driver_rating", "team_rating")
 
 
-def _stronger(places: DataFrame, drivers: DataFrame, strengths: DataFrame, prior: float) -> DataFrame:
-    """One step of minorise-maximise: strengths that fit the finishing orders better than the given ones."""
+def _stronger(places: DataFrame, drivers: DataFrame, prior: float) -> DataFrame:
+    """One step of minorise-maximise: adds ``better``, log strengths that fit the finishing orders better than ``level``."""
     behind = Window.partitionBy("race_id").orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ahead = Window.partitionBy("race_id").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     # Each place was won against all that finished there or behind; who did must answer for it.
-    won = (places.join(strengths, "driver_id").groupBy("race_id", "place").agg(F.sum("strength").alias("strength"), F.count("*").alias("n"))
-           .withColumn("rivals", F.sum("strength").over(behind)).withColumn("answer", F.sum(F.col("n") / F.col("rivals")).over(ahead)))
-    answers = places.join(won.select("race_id", "place", "answer"), ["race_id", "place"]).groupBy("driver_id").agg(F.sum("answer").alias("answer"))
-    return drivers.join(answers, "driver_id").select("driver_id", ((F.col("races") + prior) / (F.col("answer") + prior)).alias("strength"))
+    answers = (places.join(drivers.select("driver_id", F.exp("level").alias("strength")), "driver_id")
+               .withColumn("rivals", F.sum("strength").over(behind)).withColumn("answer", F.sum(1 / F.col("rivals")).over(ahead))
+               .where(F.col("place").isNotNull()).groupBy("driver_id").agg(F.sum("answer").alias("answer")))
+    return drivers.join(answers, "driver_id").withColumn("better", F.log((F.col("races") + prior) / (F.col("answer") + prior))).drop("answer")
 
 
 def driver_strengths(spark: SparkSession, data_dir: str, prior: float = STRENGTH_PRIOR, precision: float = STRENGTH_PRECISION) -> DataFrame:
     """One strength per driver for all years, from the finishing orders of all races (a Plackett-Luce model).
 
     ``prior`` pulls strengths towards 1, the average, as that many more races
-    would. Steps shrink the distance to the exact strengths by a steady factor,
-    which two checks in a row reveal; the loop ends once what is left of the
-    distance is below ``precision``.
+    would. It also bounds how far strengths can be from the exact ones, given the
+    step they would take next; the loop ends once that is below ``precision``.
     """
     shared_dir(spark)
     places = (results_in_current_races(spark, data_dir, ["driver_id", "position_order"]).where(F.col("driver_id").isNotNull())
               .groupBy("race_id", "driver_id").agg(F.min("position_order").alias("place")).checkpoint(eager=True))
-    drivers = places.groupBy("driver_id").agg(F.count("*").alias("races")).checkpoint(eager=True)
-    strengths, before = drivers.select("driver_id", F.lit(1.0).alias("strength")), math.inf
+    none = F.array().cast("array<double>")
+    # Of the remembered steps: how much the result of a step and its length changed, latest first.
+    drivers = (places.groupBy("driver_id").agg(F.count("*").alias("races"), F.count("place").alias("placed")).where("placed > 0")
+               .select("driver_id", "races", F.lit(0.0).alias("level"), F.lit(0.0).alias("last_better"), F.lit(0.0).alias("last_step"),
+                       none.alias("results"), none.alias("lengths")))
+    weight, step, remembered, shortest = F.col("races") + prior, F.col("better") - F.col("level"), -1, None
     while True:
-        for _ in range(STEPS_PER_CHECK - 1):
-            strengths = _stronger(places, drivers, strengths, prior)
-        last = strengths.checkpoint(eager=True)
-        strengths = _stronger(places, drivers, last, prior).checkpoint(eager=True)
-        moved = F.abs(F.log(F.col("strength") / F.col("old")))
-        change = strengths.join(last.withColumnRenamed("strength", "old"), "driver_id").agg(F.max(moved)).first()[0] or 0.0
-        factor = (change / before) ** (1 / STEPS_PER_CHECK)
-        if not change or before < math.inf and factor < 1 and change * factor / (1 - factor) < precision:
-            return drivers.join(strengths, "driver_id").select("driver_id", "races", "strength")
-        before = change
+        remembered = min(remembered + 1, REMEMBERED_STEPS)
+        drivers = _stronger(places, drivers, prior).withColumn("step", step)
+        if remembered:
+            drivers = drivers.withColumns({kept: F.slice(F.concat(F.array(F.col(now) - F.col(last)), kept), 1, REMEMBERED_STEPS)
+                                           for kept, now, last in (("results", "better", "last_better"), ("lengths", "step", "last_step"))})
+        drivers = drivers.checkpoint(eager=True)
+        terms = [F.col("step"), *[F.col("lengths")[i] for i in range(remembered)]]
+        error = F.max(weight / prior * F.abs(F.exp(-F.col("level")) - F.exp(-F.col("better"))))
+        bound, *sums = drivers.agg(error, *[F.sum(weight * one * two) for one in terms for two in terms]).first()
+        if not bound or bound <= precision:
+            return drivers.select("driver_id", "races", F.exp("better").alias("strength"))
+        products = np.reshape(sums, (len(terms), len(terms)))
+        level = F.col("better")
+        if shortest is None or products[0, 0] < shortest:
+            shortest = products[0, 0]
+            # The mix of remembered steps that would have left the shortest step.
+            mix = np.linalg.lstsq(products[1:, 1:], products[1:, 0], rcond=1e-12)[0] if remembered else []
+            for i, share in enumerate(mix):
+                level -= float(share) * F.col("results")[i]
+        else:
+            # Extrapolation went too far: plain steps always come closer.
+            remembered = -1
+            drivers = drivers.withColumns({"results": none, "lengths": none})
+        drivers = drivers.select("driver_id", "races", level.alias("level"), F.col("better").alias("last_better"), F.col("step").alias("last_step"),
+                                 "results", "lengths")

@@ -57,3 +57,16 @@ def test_strengths_are_at_the_maximum(spark, odd):
     assert sorted(got) == ids
     assert [got[d]["races"] for d in ids] == races.tolist()
     assert np.allclose([got[d]["strength"] for d in ids], exact, rtol=2e-3)
+
+
+def test_strengths_need_few_steps_when_races_outweigh_the_prior(spark, monkeypatch):
+    # Neighbours of a ring of drivers race each other; in every third race the order is turned round.
+    rows = [(race, (race + i) % 24, i if race % 3 else 5 - i) for race in range(960) for i in range(5)]
+    entries = spark.createDataFrame(rows, "race_id long, driver_id long, position_order long")
+    steps, one_step = [], ratings._stronger
+    monkeypatch.setattr(ratings, "results_in_current_races", lambda *_: entries)
+    monkeypatch.setattr(ratings, "_stronger", lambda *given: steps.append(1) or one_step(*given))
+    got = ratings.driver_strengths(spark, "").collect()
+    assert {r["races"] for r in got} == {200}
+    assert np.mean([r["strength"] for r in got]) == pytest.approx(1, abs=1e-3)
+    assert len(steps) <= 30
