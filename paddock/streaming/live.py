@@ -238,12 +238,15 @@ def run_lap_stream_dedup(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stops_with_laps(stops: DataFrame, laps: DataFrame) -> DataFrame:
-    """Each pit stop with the lap it was made on; repeated rows count once."""
+    """Each pit stop with the lap it was made on; repeated rows count once.
+
+    Few laps have a stop, so repeated laps are dropped after the join, when most laps are gone.
+    """
     stop = (stops.dropDuplicates(["raceId", "driverId", "stop"])
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap", F.col("milliseconds").alias("stop_ms")))
-    lap = (laps.dropDuplicates(["raceId", "driverId", "lap"])
-           .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", F.col("millisecond").alias("lap_ms"), "position"))
-    return stop.join(lap, ["race_id", "driver_id", "lap"]).select("race_id", "driver_id", "stop", "lap", "stop_ms", "lap_ms", "position")
+    lap = laps.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", F.col("millisecond").alias("lap_ms"), "position")
+    found = stop.join(lap, ["race_id", "driver_id", "lap"]).dropDuplicates(["race_id", "driver_id", "stop"])
+    return found.select("race_id", "driver_id", "stop", "lap", "stop_ms", "lap_ms", "position")
 
 
 def run_pit_lap_stream(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -10,6 +10,7 @@ import pytest
 from paddock.plans import approx, deliveries, geo, laps, pits, progression, quality, seasons, stints
 from paddock.plans.ingest import clean_feed
 from paddock.sources.feeds import FEEDS, read_feed
+from paddock.streaming.live import stops_with_laps
 
 LANDED_JOBS = [
     quality.results_upsert, quality.validate_results, quality.referential_integrity_report,
@@ -118,3 +119,19 @@ def test_undercuts_do_not_shuffle_elapsed_times_to_look_them_up(spark, scratch):
     above = [next(line for line in reversed(lines[:i]) if "Join" in line or "Exchange" in line)
              for i, line in enumerate(lines) if "Window" in line and "_sum" in line]
     assert above and all("Join" in line for line in above), lines
+
+
+def test_laps_meet_stops_before_repeated_laps_are_dropped(spark):
+    # Every lap comes three times, every stop twice.
+    timed = spark.range(60).selectExpr("1L raceId", "1L driverId", "id div 3 lap", "90000L + id div 3 millisecond", "2L position")
+    stops = spark.range(4).selectExpr("1L raceId", "1L driverId", "id div 2 + 1 stop", "15 + id div 2 * 10 lap", "20000L milliseconds")
+    found = stops_with_laps(stops, timed)
+    lines = plan_text(found, "simple").splitlines()
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 1, 15, 20000, 90015, 2)]
+    scan = next(i for i, line in enumerate(lines) if "Range (0, 60" in line)
+    # What the laps go through, from their scan upwards; steps further up are indented less.
+    steps, indent = [], lines[scan].index("- ")
+    for line in reversed(lines[:scan]):
+        if line.find("- ") < indent:
+            steps, indent = [*steps, line], line.find("- ")
+    assert "Join" in next(line for line in steps if "Join" in line or "Aggregate" in line), lines
